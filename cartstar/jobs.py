@@ -142,3 +142,298 @@ def revenue_by_month_legacy_keys(spark: SparkSession, source_dir: str) -> DataFr
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the transform layer, then the report layer; one row per table."""
     return Warehouse(spark, source_dir).build_all()
+
+
+# -------------------------------------------------------------------- audits
+
+
+def _dims(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: wh.table(name) for name in
+            ("dim_date", "dim_location", "dim_product", "dim_alloy", "dim_diamond")}
+
+
+def audit_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension keys held by more than one row."""
+    from cartstar.plans import audits
+    return audits.audit_duplicate_keys(_dims(Warehouse(spark, source_dir)))
+
+
+def audit_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact key values without a dimension row, with their lines and revenue."""
+    from cartstar.plans import audits
+    wh = Warehouse(spark, source_dir)
+    return audits.audit_orphan_keys(wh.table("fact_sale"), _dims(wh))
+
+
+def audit_unknown_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency texts on sale lines that match no rate."""
+    from cartstar.plans import audits
+    wh = Warehouse(spark, source_dir)
+    return audits.audit_unknown_currencies(wh.table("fact_sale"), wh.rates(), wh.rates_rows)
+
+
+def audit_ambiguous_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout price texts the rule reads differently from a plain reading."""
+    from cartstar.plans import audits
+    wh = Warehouse(spark, source_dir)
+    return audits.audit_ambiguous_prices(wh.events(["collection", "cart_products.price"]))
+
+
+def audit_dropped_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkout items lost or left without a dollar total, per reason."""
+    from cartstar.plans import audits
+    wh = Warehouse(spark, source_dir)
+    return audits.audit_dropped_items(
+        wh.events(["collection", "cart_products.price", "cart_products.amount", "cart_products.currency",
+                   "cart_products.option"]), wh.rates(), wh.rates_rows)
+
+
+def audit_date_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed dates whose unpadded key collides with another."""
+    from cartstar.plans import audits
+    return audits.audit_date_key_collisions(Warehouse(spark, source_dir).events(["time_stamp"]))
+
+
+def audit_geo_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IP addresses listed more than once in the lookup."""
+    from cartstar.plans import audits
+    return audits.audit_geo_duplicates(Warehouse(spark, source_dir).source("ip_locations"))
+
+
+def audit_replayed_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events received more than once."""
+    from cartstar.plans import audits
+    return audits.audit_replayed_events(Warehouse(spark, source_dir).events())
+
+
+def audit_uncatalogued_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids seen in events that the catalogue does not list."""
+    from cartstar.plans import audits
+    wh = Warehouse(spark, source_dir)
+    return audits.audit_uncatalogued_products(
+        wh.events(["collection", "product_id", "cart_products.product_id"]), wh.source("product_catalog"))
+
+
+# ----------------------------------------------------------------- analytics
+
+
+def visitor_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sale lines per visitor address."""
+    from cartstar.plans import analytics
+    return analytics.visitor_value(Warehouse(spark, source_dir).sale_lines())
+
+
+def currency_mix_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per country and currency."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.currency_mix_by_country(wh.table("fact_sale"), wh.table("dim_location"))
+
+
+def hourly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and visitors per hour of day, weekday and event type."""
+    from cartstar.plans import analytics
+    return analytics.hourly_traffic(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection"]))
+
+
+def basket_size_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, items and units per completed checkout."""
+    from cartstar.plans import analytics
+    return analytics.basket_size_stats(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "collection", "cart_products.amount"]))
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products bought together in at least two orders."""
+    from cartstar.plans import analytics
+    return analytics.product_pairs(
+        Warehouse(spark, source_dir).events(["event_id", "collection", "cart_products.product_id"]))
+
+
+def country_product_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five best-selling products per country and their revenue share."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.country_product_share(wh.table("fact_sale"), wh.table("dim_location"))
+
+
+def first_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per first-order month and months since."""
+    from cartstar.plans import analytics
+    return analytics.first_purchase_cohorts(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection",
+                                             "cart_products.product_id"]))
+
+
+def price_band_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per line-total band."""
+    from cartstar.plans import analytics
+    return analytics.price_band_mix(Warehouse(spark, source_dir).table("fact_sale"))
+
+
+def option_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each option label and value is bought."""
+    from cartstar.plans import analytics
+    return analytics.option_popularity(
+        Warehouse(spark, source_dir).events(["event_id", "collection", "cart_products.product_id",
+                                             "cart_products.option"]))
+
+
+def traffic_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and visitors per country and event type."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.traffic_by_country(wh.events(["event_id", "ip", "collection"]), wh.source("ip_locations"))
+
+
+def price_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale lines far from their product's median dollar unit price."""
+    from cartstar.plans import analytics
+    return analytics.price_anomalies(Warehouse(spark, source_dir).table("fact_sale"))
+
+
+def revenue_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and lines per country."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.revenue_by_country_month(wh.table("fact_sale"), wh.table("dim_location"),
+                                              wh.table("dim_date"))
+
+
+def revenue_by_alloy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, lines and units per alloy name."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.revenue_by_alloy(wh.table("fact_sale"), wh.table("dim_alloy"))
+
+
+def revenue_by_diamond(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and lines per raw diamond label."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.revenue_by_diamond(wh.table("fact_sale"), wh.table("dim_diamond"))
+
+
+def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products with the highest revenue."""
+    from cartstar.plans import analytics
+    return analytics.top_products(Warehouse(spark, source_dir).table("fact_sale"))
+
+
+def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by country, year and quarter with subtotals."""
+    from cartstar.plans import analytics
+    wh = Warehouse(spark, source_dir)
+    return analytics.revenue_rollup(wh.table("fact_sale"), wh.table("dim_location"), wh.table("dim_date"))
+
+
+def daily_revenue_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with a trailing seven-day total."""
+    from cartstar.plans import analytics
+    return analytics.daily_revenue_rolling(Warehouse(spark, source_dir).table("fact_sale"))
+
+
+def funnel_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily distinct visitors per shopping step."""
+    from cartstar.plans import analytics
+    return analytics.funnel_by_day(Warehouse(spark, source_dir).events(["time_stamp", "ip", "collection"]))
+
+
+def product_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, cart additions, purchases and conversion per product."""
+    from cartstar.plans import analytics
+    return analytics.product_conversion(
+        Warehouse(spark, source_dir).events(["event_id", "collection", "product_id", "cart_products.product_id"]))
+
+
+def cart_abandonment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly share of cart additions not followed by a checkout within a day."""
+    from cartstar.plans import analytics
+    return analytics.cart_abandonment(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection"]))
+
+
+def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and first/last order time per buying address."""
+    from cartstar.plans import analytics
+    return analytics.repeat_buyers(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection",
+                                             "cart_products.product_id"]))
+
+
+# --------------------------------------------------------------- approximate
+
+
+def approx_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct visitors per day, from sketches."""
+    from cartstar.plans import approx
+    return approx.approx_daily_visitors(Warehouse(spark, source_dir).events(["time_stamp", "ip"]))
+
+
+def approx_distinct_products_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct products viewed per country."""
+    from cartstar.plans import approx
+    wh = Warehouse(spark, source_dir)
+    return approx.approx_distinct_products_by_country(wh.events(["ip", "collection", "product_id"]),
+                                                      wh.source("ip_locations"))
+
+
+def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least one percent of views, with estimated counts."""
+    from cartstar.plans import approx
+    return approx.approx_heavy_products(
+        Warehouse(spark, source_dir).events(["event_id", "collection", "product_id"]))
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate price quantiles per currency on sale lines."""
+    from cartstar.plans import approx
+    return approx.approx_price_quantiles(Warehouse(spark, source_dir).table("fact_sale"))
+
+
+# ------------------------------------------------------------ graphs and ML
+
+
+def buyer_product_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected communities of buyers and products linked by purchases."""
+    from cartstar.plans import graph
+    return graph.buyer_product_components(
+        Warehouse(spark, source_dir).events(["ip", "collection", "cart_products.product_id"]))
+
+
+def product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random-walk importance of products in browsing paths."""
+    from cartstar.plans import graph
+    return graph.product_rank(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "product_id"]))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase probability of each session from its first three events."""
+    from cartstar.plans import ml
+    return ml.purchase_propensity(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten suggested products per visitor address."""
+    from cartstar.plans import ml
+    wh = Warehouse(spark, source_dir)
+    return ml.product_recommendations(
+        wh.events(["event_id", "ip", "collection", "product_id", "cart_products.product_id"]),
+        wh.source("product_catalog"))
+
+
+def alloy_preference_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer segments by chosen metals and stones."""
+    from cartstar.plans import ml
+    return ml.alloy_preference_segments(
+        Warehouse(spark, source_dir).events(["event_id", "ip", "collection", "cart_products.option"]))
+
+
+def sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browsing sessions of thirty-minute inactivity gaps (batch form)."""
+    from cartstar.plans import sessions as session_plans
+    return session_plans.sessions(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]))
