@@ -437,3 +437,122 @@ def sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     from cartstar.plans import sessions as session_plans
     return session_plans.sessions(
         Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]))
+
+
+# ------------------------------------------------------ stored-layer upkeep
+
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate each source against its declared schema and store a typed
+    copy; one row per source with the number of rows stored."""
+    from cartstar.sources.schemas import SOURCES
+    from pyspark.sql import functions as F
+    wh = Warehouse(spark, source_dir)
+    counts = []
+    for name in SOURCES:
+        stored = wh.store.replace(wh.source(name), "staged", name, wh.fingerprint)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    result = counts[0]
+    for df in counts[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def load_rate_seed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the exchange-rate lookup and store it byte-exact."""
+    return Warehouse(spark, source_dir).build("rates")
+
+
+def upsert_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the products seen now into the stored product dimension."""
+    from cartstar.plans import maintenance
+    wh = Warehouse(spark, source_dir)
+    updates = maintenance.product_names(wh.events(["product_id", "cart_products.product_id"]),
+                                        wh.source("product_catalog"))
+    current = wh.store.read("maintained", "dim_product") if wh.store.exists("maintained", "dim_product") else None
+    return wh.store.replace(maintenance.upsert(current, updates, "product_key"), "maintained", "dim_product")
+
+
+def upsert_ip_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the current lookup into the stored one-place-per-address table."""
+    from cartstar.plans import maintenance
+    wh = Warehouse(spark, source_dir)
+    updates = maintenance.one_place_per_ip(wh.source("ip_locations"))
+    current = wh.store.read("maintained", "ip_locations") if wh.store.exists("maintained", "ip_locations") else None
+    return wh.store.replace(maintenance.upsert(current, updates, "ip"), "maintained", "ip_locations")
+
+
+def refresh_fact_sale_dates(spark: SparkSession, source_dir: str, start: str = "2019-11-01",
+                            end: str = "2019-12-31") -> DataFrame:
+    """Rebuild the sales-fact lines of an inclusive UTC date range and
+    replace only those dates in the stored fact; returns the rebuilt lines.
+
+    Sale lines never span dates (the event second is a grouping key), so the
+    events are filtered to the range before grouping, and the filter reaches
+    the Parquet scan.
+    """
+    from pyspark.sql import functions as F
+    from cartstar.plans import maintenance
+    wh = Warehouse(spark, source_dir)
+    low, high = maintenance.date_range_seconds(start, end)
+    first_key, last_key = maintenance.date_keys_between(start, end)
+    events = wh.events(transform.SALE_SOURCE_COLUMNS).where(
+        (F.col("time_stamp") >= low) & (F.col("time_stamp") < high))
+    fresh = transform.fact_sale(events, wh.rates(), wh.source("ip_locations"), rates_rows=wh.rates_rows)
+    current = wh.table("fact_sale")
+    in_range = F.col("date_key").between(first_key, last_key)
+    refreshed = current.where(~in_range).unionByName(fresh)
+    stored = wh.store.replace(refreshed, "transform", "fact_sale", wh.fingerprint)
+    return stored.where(in_range)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event exactly once from the streamed log."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_dedup_events(spark, source_dir)
+
+
+def stream_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and visitors per ten-minute window and type, streamed."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_event_counts(spark, source_dir)
+
+
+def stream_fact_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact kept current from the streamed log."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_fact_sale(spark, source_dir)
+
+
+def stream_revenue_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly revenue by event time, streamed."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_revenue_windows(spark, source_dir)
+
+
+def stream_large_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for checkouts worth 5,000 dollars or more, streamed."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_large_orders(spark, source_dir)
+
+
+def stream_location_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events with country and city attached, streamed."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_location_enrich(spark, source_dir)
+
+
+def stream_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Thirty-minute-gap sessions over the streamed log."""
+    from cartstar.streaming import jobs as streaming
+    return streaming.stream_sessions(spark, source_dir)
+
+
+def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late rows per date, measured against arrival (stored) order."""
+    from cartstar.plans import analytics
+    return analytics.late_arrivals(Warehouse(spark, source_dir).events(["time_stamp"]))

@@ -418,3 +418,66 @@ def cart_abandonment(events: DataFrame, window_s: int = SECONDS_PER_DAY) -> Data
                           converted.alias("converted")).groupBy("year_month").agg(
         F.count(F.lit(1)).alias("additions"), F.count_if("converted").alias("converted"))
     return monthly.withColumn("abandonment_rate", 1 - F.col("converted") / F.col("additions"))
+
+
+# ------------------------------------------------------------------ arrivals
+
+
+def large_orders(checkouts: DataFrame, rates: DataFrame, threshold: float = 5000.0,
+                 rates_rows: int | None = None) -> DataFrame:
+    """Completed checkouts (one per event id) whose US-dollar value reaches
+    ``threshold``. Every item counts, with or without options; an item's
+    dollar value is NULL when its price, amount or rate is missing, and the
+    order value sums the others."""
+    from cartstar.functions.money import line_total
+    from cartstar.functions.prices import parse_price_decimal
+    orders = checkouts.where(F.col("collection") == CHECKOUT).dropDuplicates(["event_id"])
+    items = orders.select("event_id", "time_stamp", "ip", F.explode("cart_products").alias("item")).select(
+        "event_id", "time_stamp", "ip",
+        parse_price_decimal(F.col("item.price")).alias("price"),
+        F.col("item.amount").alias("amount"), F.col("item.currency").alias("currency"))
+    codes = rates.select("currency_code", "exchange_rate_to_usd")
+    priced = left_lookup(items, codes, items["currency"] == codes["currency_code"], known_rows=rates_rows)
+    rate = F.when(F.col("currency").isNull() | (F.col("currency") == ""),
+                  F.lit(1).cast("decimal(14,11)")).otherwise(F.col("exchange_rate_to_usd"))
+    valued = priced.select("event_id", "time_stamp", "ip",
+                           line_total(F.col("price"), F.col("amount"), rate).alias("item_usd"))
+    per_order = valued.groupBy("event_id", "time_stamp", "ip").agg(
+        F.count(F.lit(1)).cast("int").alias("items"),
+        F.count("item_usd").cast("int").alias("priced_items"),
+        exact_sum(F.col("item_usd")).alias("order_usd"))
+    return per_order.where(F.col("order_usd") >= threshold) \
+        .select("event_id", "time_stamp", "ip", "items", "priced_items", "order_usd")
+
+
+LATE_AFTER_S = 3600
+ARRIVAL_CHUNK_ROWS = 100_000
+
+
+def late_arrivals(events: DataFrame, late_after_s: int = LATE_AFTER_S,
+                  chunk_rows: int = ARRIVAL_CHUNK_ROWS) -> DataFrame:
+    """Rows arriving more than ``late_after_s`` seconds behind the latest
+    event time stored before them, per UTC date.
+
+    Arrival order is the stored order: file path, then row position in the
+    file. The running maximum over that order is a distributed prefix scan:
+    rows are cut into chunks of ``chunk_rows`` consecutive rows, each chunk
+    computes its own running maximum, and the maxima of all earlier chunks
+    (one row per chunk) are carried in.
+    """
+    rows = events.select(F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("row"), "time_stamp") \
+        .withColumn("chunk", F.floor(F.col("row") / chunk_rows))
+    in_chunk = (Window.partitionBy("file", "chunk").orderBy("row")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    running = rows.withColumn("before_in_chunk", F.max("time_stamp").over(in_chunk))
+    chunk_max = rows.groupBy("file", "chunk").agg(F.max("time_stamp").alias("chunk_max"))
+    earlier = Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunk_max.select("file", "chunk", F.max("chunk_max").over(earlier).alias("before_chunk"))
+    joined = left_lookup(running, carried, ["file", "chunk"])
+    before = F.greatest(F.col("before_in_chunk"), F.col("before_chunk"))
+    delay = before - F.col("time_stamp")
+    late = joined.where(delay > late_after_s).select(utc_date(F.col("time_stamp")).alias("event_date"),
+                                                     delay.alias("delay"))
+    return late.groupBy("event_date").agg(F.count(F.lit(1)).alias("late_rows"),
+                                          F.max("delay").cast("bigint").alias("max_delay_s"))

@@ -15,7 +15,8 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 # Derived inputs other statements may read, in dependency order.
-SHARED = ["sale_lines", "fact_sale", "dim_date", "dim_location", "dim_product", "dim_alloy", "dim_diamond"]
+SHARED = ["sale_lines", "fact_sale", "fact_behavior", "dim_date", "dim_location", "dim_product", "dim_alloy",
+          "dim_diamond", "revenue_by_country", "revenue_by_month", "revenue_by_quarter", "revenue_by_product"]
 
 
 def load(name: str) -> str:

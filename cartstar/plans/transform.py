@@ -93,7 +93,12 @@ def sale_lines(events: DataFrame, rates: DataFrame, geo: DataFrame,
                rates_rows: int | None = None) -> DataFrame:
     """Cleaned, enriched sale lines: the fact's columns plus the grouping
     values (``time_stamp``, ``ip``, ``price_text``) that the fact drops."""
-    lines = sale_lines_pivot(events, keep_optionless)
+    return enrich_lines(sale_lines_pivot(events, keep_optionless), rates, geo, padded, rates_rows)
+
+
+def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: bool = True,
+                 rates_rows: int | None = None) -> DataFrame:
+    """Clean pivoted sale lines, look up rates and places, and key them."""
     day = utc_date(F.col("time_stamp"))
     cleaned = lines.select(
         "time_stamp",
