@@ -60,9 +60,9 @@ def normalized_alloys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def option_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw alloy and diamond values with their occurrence counts."""
-    wh = Warehouse(spark, source_dir)
-    return harvest.option_values(wh.events(["option", "cart_products.option"]))
+    """Raw alloy and diamond values with their occurrence counts, from the
+    stored per-list counts that the option dimensions share."""
+    return harvest.option_values_from_counts(Warehouse(spark, source_dir).table("option_value_counts"))
 
 
 # ------------------------------------------------------------ transform layer

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from cartstar.functions.alloys import normalize_alloy
 from cartstar.functions.prices import parse_price
-from cartstar.operators.options import event_values
-from cartstar.plans.transform import harvested_values
+from cartstar.plans.transform import option_value_counts
 
 
 def parsed_prices(events: DataFrame) -> DataFrame:
@@ -49,13 +48,9 @@ def normalized_alloys(events: DataFrame) -> DataFrame:
 def option_values(events: DataFrame) -> DataFrame:
     """Raw alloy and diamond values from both option lists and encodings,
     with how many option elements yield each (NULL is a value too)."""
-    per_attribute = [harvested_values(events, attribute).select(F.lit(attribute).alias("attribute"),
-                                                               "raw_value")
-                     for attribute in ("alloy", "diamond")]
-    values = per_attribute[0].unionByName(per_attribute[1])
-    return values.groupBy("attribute", "raw_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return option_values_from_counts(option_value_counts(events))
 
 
-def event_option_values(events: DataFrame, attribute: str) -> DataFrame:
-    """Values an attribute takes on event-level options alone."""
-    return events.select(F.explode(event_values(F.col("option"), attribute, attribute)).alias("raw_value"))
+def option_values_from_counts(counts: DataFrame) -> DataFrame:
+    """The value catalogue from ``option_value_counts`` (both lists summed)."""
+    return counts.groupBy("attribute", "raw_value").agg(F.sum("occurrences").cast("bigint").alias("occurrences"))

@@ -195,16 +195,45 @@ def dim_product(events: DataFrame, catalog: DataFrame) -> DataFrame:
                         F.coalesce(F.col("product_name"), F.lit(UNDEFINED)).alias("product_name"))
 
 
-def harvested_values(events: DataFrame, attribute: str, cart_null_as: str | None = None) -> DataFrame:
-    """Raw values of one attribute from event options (labelled or unlabelled)
-    and cart item options (labelled), one row per option element yielding
-    one. ``source`` tells which list it came from."""
+def option_value_counts(events: DataFrame) -> DataFrame:
+    """One scan of both option lists: how many option elements yield each
+    raw value, per attribute (alloy, diamond) and list (event, cart).
+
+    The dimensions of alloys and diamonds and the value catalogue are all
+    derived from this small table, so the heavy nested columns are read once
+    for all three.
+    """
     both = events.select(
-        event_values(F.col("option"), attribute, attribute).alias("event_vals"),
-        cart_values(F.col("cart_products"), attribute, cart_null_as).alias("cart_vals"))
-    event_rows = both.select(F.lit("event").alias("source"), F.explode("event_vals").alias("raw_value"))
-    cart_rows = both.select(F.lit("cart").alias("source"), F.explode("cart_vals").alias("raw_value"))
-    return event_rows.unionByName(cart_rows)
+        event_values(F.col("option"), "alloy", "alloy").alias("event_alloy"),
+        cart_values(F.col("cart_products"), "alloy").alias("cart_alloy"),
+        event_values(F.col("option"), "diamond", "diamond").alias("event_diamond"),
+        cart_values(F.col("cart_products"), "diamond").alias("cart_diamond"))
+    def tag(attribute: str, source: str):
+        return lambda v: F.struct(F.lit(attribute).alias("attribute"), F.lit(source).alias("source"),
+                                  v.alias("raw_value"))
+
+    tagged = F.flatten(F.array(*[
+        F.transform(F.col(f"{source}_{attribute}"), tag(attribute, source))
+        for attribute in ("alloy", "diamond") for source in ("event", "cart")]))
+    rows = both.select(F.explode(tagged).alias("v")).select("v.*")
+    return rows.groupBy("attribute", "source", "raw_value").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def dim_alloy_from_values(values: DataFrame) -> DataFrame:
+    """The alloy dimension from ``option_value_counts``."""
+    raw = values.where(F.col("attribute") == "alloy").select("raw_value").distinct()
+    names = raw.select(alloy_or_default(F.col("raw_value")).alias("alloy_name")).distinct()
+    return names.select(F.md5(F.col("alloy_name")).alias("alloy_key"), "alloy_name")
+
+
+def dim_diamond_from_values(values: DataFrame) -> DataFrame:
+    """The diamond dimension from ``option_value_counts``: cart values that
+    are NULL read as 'unknown' before the distinct union."""
+    diamonds = values.where(F.col("attribute") == "diamond")
+    raw = diamonds.select(F.when((F.col("source") == "cart") & F.col("raw_value").isNull(), F.lit(UNKNOWN))
+                          .otherwise(F.col("raw_value")).alias("raw_value")).distinct()
+    label = F.coalesce(F.col("raw_value"), F.lit(UNDEFINED))
+    return raw.select(F.md5(label).alias("diamond_key"), label.alias("diamond_value_label"))
 
 
 def dim_alloy(events: DataFrame) -> DataFrame:

@@ -98,3 +98,8 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
+
+
+def read_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """Scan a catalog table by its (up to three-part) name, e.g. ``shop.raw.summary``."""
+    return spark.table(qualified_name)

@@ -15,6 +15,7 @@ way the four reports share one stored fact.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from cartstar.plans.seeds import check_rates, rate_seed
 from cartstar.sources.readers import read_source, source_path
 from cartstar.sources.schemas import SOURCES
 from cartstar.sources.store import TableStore, fingerprint_paths
+from cartstar.version import code_fingerprint
 
 TRANSFORM = "transform"
 REPORT = "report"
@@ -42,6 +44,7 @@ class Warehouse:
         self.store = store or TableStore.for_sources(spark, self.source_dir)
         self._fingerprint: str | None = None
         self._rates_rows: int | None = None
+        self._locks: dict[str, threading.Lock] = {}
         self._builders: dict[str, tuple[str, Callable[[], DataFrame]]] = {
             "fact_sale": (TRANSFORM, self._build_fact_sale),
             "fact_behavior": (TRANSFORM, lambda: transform.fact_behavior(self.events())),
@@ -49,10 +52,11 @@ class Warehouse:
             "dim_location": (TRANSFORM, lambda: transform.dim_location(self.source("ip_locations"))),
             "dim_product": (TRANSFORM, lambda: transform.dim_product(
                 self.events(["product_id", "cart_products.product_id"]), self.source("product_catalog"))),
-            "dim_alloy": (TRANSFORM, lambda: transform.dim_alloy(
-                self.events(["option", "cart_products.option"]))),
-            "dim_diamond": (TRANSFORM, lambda: transform.dim_diamond(
+            "option_value_counts": (TRANSFORM, lambda: transform.option_value_counts(
                 self.events(["option", "cart_products.option"]))),
+            "dim_alloy": (TRANSFORM, lambda: transform.dim_alloy_from_values(self.table("option_value_counts"))),
+            "dim_diamond": (TRANSFORM, lambda: transform.dim_diamond_from_values(
+                self.table("option_value_counts"))),
             "revenue_by_country": (REPORT, lambda: reports.revenue_by_country(
                 self.table("fact_sale"), self.table("dim_location"))),
             "revenue_by_month": (REPORT, lambda: reports.revenue_by_month(
@@ -68,9 +72,14 @@ class Warehouse:
 
     @property
     def fingerprint(self) -> str:
+        return self._ensure_fingerprint()
+
+    def _ensure_fingerprint(self) -> str:
+        """Inputs and code: the source files' fingerprint joined with the
+        package's, so a code change never reuses tables built by older code."""
         if self._fingerprint is None:
-            self._fingerprint = fingerprint_paths(
-                self.spark, [source_path(self.source_dir, name) for name in sorted(SOURCES)])
+            sources = fingerprint_paths(self.spark, [source_path(self.source_dir, name) for name in sorted(SOURCES)])
+            self._fingerprint = f"{sources}{code_fingerprint()}"
         return self._fingerprint
 
     def source(self, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -92,6 +101,13 @@ class Warehouse:
             self.rates()
         return self._rates_rows
 
+    def prepare(self) -> "Warehouse":
+        """Fingerprint the sources and validate the rates now, so concurrent
+        builds share one result instead of each computing it."""
+        self._ensure_fingerprint()
+        self.rates()
+        return self
+
     # ----------------------------------------------------------------- tables
 
     def layer_of(self, name: str) -> str:
@@ -105,10 +121,12 @@ class Warehouse:
         return self.store.replace(builder(), layer, name, self.fingerprint)
 
     def table(self, name: str) -> DataFrame:
-        """The stored table built from the current sources, building it if needed."""
+        """The stored table built from the current sources, building it if
+        needed. Concurrent callers wait for one build instead of repeating it."""
         layer = self.layer_of(name)
-        stored = self.store.fresh(layer, name, self.fingerprint)
-        return stored if stored is not None else self.build(name)
+        with self._locks.setdefault(name, threading.Lock()):
+            stored = self.store.fresh(layer, name, self.fingerprint)
+            return stored if stored is not None else self.build(name)
 
     def sale_lines(self, keep_optionless: bool = False) -> DataFrame:
         """Enriched sale lines with the grouping values the fact drops."""
@@ -131,17 +149,23 @@ class Warehouse:
             lines.unpersist()
         return stored.select(*transform.FACT_SALE_COLUMNS)
 
-    def build_all(self) -> DataFrame:
+    def build_all(self, parallel: int = 4) -> DataFrame:
         """Rebuild the transform layer, then the report layer from it.
 
+        Tables of one layer do not depend on each other, so up to
+        ``parallel`` of them are built at once as concurrent Spark jobs; the
+        report layer starts only when every transform table has committed.
         Returns one row per stored table with its layer and row count,
         counted from the committed files.
         """
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.prepare()
         stored: dict[str, DataFrame] = {}
-        for name in TRANSFORM_TABLES:
-            stored[name] = self.build(name)
-        for name in REPORT_TABLES:
-            stored[name] = self.build(name)
+        for layer_tables in (TRANSFORM_TABLES, REPORT_TABLES):
+            with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+                built = dict(zip(layer_tables, pool.map(self.build, layer_tables)))
+            stored.update(built)
         counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
                   .select(F.lit(name).alias("table_name"), F.lit(self.layer_of(name)).alias("layer"),
                           "row_count")
