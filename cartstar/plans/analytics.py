@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cartstar.functions.calendar import SECONDS_PER_DAY, day_of_week, hour_of_day, utc_date, year_month
 from cartstar.functions.money import exact_sum
+from cartstar.operators.dedup import one_row_per_event
 from cartstar.operators.lookups import left_lookup
 from cartstar.operators.options import has_elements
 from cartstar.plans.transform import CHECKOUT, UNDEFINED
@@ -290,7 +291,7 @@ def distinct_orders(events: DataFrame, require_ip: bool = False, require_items:
         orders = orders.where(F.col("ip").isNotNull())
     if require_items:
         orders = orders.where(has_elements(F.col("cart_products")))
-    return orders.dropDuplicates(["event_id"])
+    return one_row_per_event(orders)
 
 
 def product_pairs(events: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -398,7 +399,7 @@ def cart_abandonment(events: DataFrame, window_s: int = SECONDS_PER_DAY) -> Data
     """
     bucket_s = max(SECONDS_PER_DAY, window_s)
     relevant = events.where(F.col("ip").isNotNull() & F.col("collection").isin(ADD_TO_CART, CHECKOUT))
-    additions = relevant.where(F.col("collection") == ADD_TO_CART).dropDuplicates(["event_id"]) \
+    additions = one_row_per_event(relevant.where(F.col("collection") == ADD_TO_CART)) \
         .select("ip", "time_stamp", F.lit(1).alias("kind"))
     checkouts = relevant.where(F.col("collection") == CHECKOUT).select("ip", "time_stamp") \
         .distinct().select("ip", "time_stamp", F.lit(0).alias("kind"))
@@ -431,7 +432,7 @@ def large_orders(checkouts: DataFrame, rates: DataFrame, threshold: float = 5000
     order value sums the others."""
     from cartstar.functions.money import line_total
     from cartstar.functions.prices import parse_price_decimal
-    orders = checkouts.where(F.col("collection") == CHECKOUT).dropDuplicates(["event_id"])
+    orders = one_row_per_event(checkouts.where(F.col("collection") == CHECKOUT))
     items = orders.select("event_id", "time_stamp", "ip", F.explode("cart_products").alias("item")).select(
         "event_id", "time_stamp", "ip",
         parse_price_decimal(F.col("item.price")).alias("price"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartstar.operators.dedup import one_row_per_event
 from cartstar.operators.sessions import with_previous
 from cartstar.plans.sessions import SESSION_GAP_S
 from cartstar.plans.transform import CHECKOUT
@@ -70,8 +71,8 @@ def browsing_edges(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Weighted product-to-product moves: consecutive events of one address
     (one per event id, ordered by time then id) on different products at
     most ``gap_s`` seconds apart."""
-    rows = (events.where(F.col("ip").isNotNull() & F.col("product_id").isNotNull())
-            .dropDuplicates(["event_id"]).select("event_id", "ip", "time_stamp", "product_id"))
+    rows = one_row_per_event(events.where(F.col("ip").isNotNull() & F.col("product_id").isNotNull())
+                             .select("event_id", "ip", "time_stamp", "product_id"))
     paired = with_previous(rows, "ip", "time_stamp", ["event_id"], ["product_id"])
     moves = paired.where(F.col("prev_product_id").isNotNull()
                          & (F.col("time_stamp") - F.col("prev_time_stamp") <= gap_s)
@@ -98,19 +99,21 @@ def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e
     n = nodes.count()
     if n == 0:
         return nodes.select("product_id", F.lit(0.0).alias("score"))
-    scores = _checkpointed(nodes.withColumn("score", F.lit(1.0 / n)))
+    # Each round materialises one small table (score, previous score, inflow)
+    # and asks one question of it: the total inflow, which gives the mass of
+    # nodes without out-edges, and the largest change since the last round.
+    scores = nodes.select("product_id", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("prev"))
     for _ in range(max_rounds):
-        inflow = (transitions.join(scores.withColumnRenamed("product_id", "src"), "src")
+        inflow = (transitions.join(scores.select(F.col("product_id").alias("src"), "score"), "src")
                   .groupBy(F.col("dst").alias("product_id")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
         step = _checkpointed(scores.join(inflow, "product_id", "left")
-                             .select("product_id", F.col("score").alias("old"),
+                             .select("product_id", "score", "prev",
                                      F.coalesce(F.col("inflow"), F.lit(0.0)).alias("inflow")))
-        total_inflow = step.agg(F.sum("inflow")).first()[0] or 0.0
-        dangling = max(0.0, 1.0 - total_inflow)
-        new_score = (1.0 - damping) / n + damping * (F.col("inflow") + F.lit(dangling / n))
-        scores_next = _checkpointed(step.select("product_id", new_score.alias("score"), "old"))
-        change = scores_next.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
-        scores = scores_next.select("product_id", "score")
-        if change is None or change < tolerance:
+        stats = step.agg(F.sum("inflow").alias("total"),
+                         F.max(F.abs(F.col("score") - F.col("prev"))).alias("change")).first()
+        if stats["change"] is not None and stats["change"] < tolerance:
             break
-    return scores
+        dangling = max(0.0, 1.0 - (stats["total"] or 0.0))
+        new_score = (1.0 - damping) / n + damping * (F.col("inflow") + F.lit(dangling / n))
+        scores = step.select("product_id", new_score.alias("score"), F.col("score").alias("prev"))
+    return step.select("product_id", "score")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartstar.operators.dedup import one_row_per_event
 from cartstar.operators.sessions import gap_sessions
 from cartstar.plans.transform import CHECKOUT
 
@@ -20,7 +21,7 @@ VIEW = "view_product"
 
 def unique_events(events: DataFrame) -> DataFrame:
     """One row per event id among events with an address (copies are identical)."""
-    return events.where(F.col("ip").isNotNull()).dropDuplicates(["event_id"])
+    return one_row_per_event(events.where(F.col("ip").isNotNull()))
 
 
 def sessionize(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:

@@ -15,10 +15,19 @@ from pyspark.sql import SparkSession
 # Settings every job relies on. AQE re-plans joins and coalesces small
 # partitions at run time and splits skewed join partitions (one proxy address
 # sends a large share of all events).
+# Shuffles aim at 128 MB partitions: set spark.sql.shuffle.partitions high
+# enough for the largest stage (input size / 128 MB) and AQE coalesces the
+# rest. Streaming state (seen event ids, open sale lines) lives in RocksDB,
+# on local disk with checkpointed changelogs, so it may exceed memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -64,10 +64,23 @@ def _check(table: str, column: str, declared: T.DataType, actual: T.DataType) ->
         f"{table}.{column}: expected {declared.simpleString()}, found {actual.simpleString()}")
 
 
+# Sources already checked in this process, by path and file fingerprint.
+_VALIDATED: set[tuple[str, str]] = set()
+
+
 def validate(spark: SparkSession, path: str, table: str, declared: T.StructType) -> None:
-    """Compare a file's footer schema with the declaration; raise on mismatch."""
+    """Compare a file's footer schema with the declaration; raise on mismatch.
+
+    A source is checked once per version of its files: the check is skipped
+    when the same files (path, length, modification time) passed before.
+    """
+    from cartstar.sources.store import fingerprint_paths
+    key = (path, fingerprint_paths(spark, [path]))
+    if key in _VALIDATED:
+        return
     actual = spark.read.parquet(path).schema
     _check(table, "", declared, actual)
+    _VALIDATED.add(key)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str,

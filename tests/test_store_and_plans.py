@@ -96,3 +96,21 @@ def test_results_ignore_partitioning(spark, small_dir):
     b = transform.fact_sale(events.repartition(17), wh.rates(), wh.source("ip_locations").repartition(3))
     assert rows(a) == rows(b)
     assert a.where(F.col("total_price").isNotNull()).count() > 0
+
+
+def test_large_lookups_are_joined_by_shuffle_with_the_same_result(spark, small_dir, monkeypatch):
+    from cartstar.operators import lookups
+    wh = Warehouse(spark, small_dir)
+    events = wh.events(transform.SALE_SOURCE_COLUMNS)
+    broadcast_plan = transform.fact_sale(events, wh.rates(), wh.source("ip_locations"))
+    expected = rows(broadcast_plan)
+    monkeypatch.setattr(lookups, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = transform.fact_sale(events, wh.rates(), wh.source("ip_locations"))
+        plan = plan_text(shuffled)
+        result = rows(shuffled)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert result == expected
