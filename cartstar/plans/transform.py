@@ -67,7 +67,7 @@ def checkout_items(events: DataFrame, keep_optionless: bool = False) -> DataFram
     )
 
 
-def sale_lines_pivot(events: DataFrame, keep_optionless: bool = False) -> DataFrame:
+def sale_lines_pivot(events: DataFrame, keep_optionless: bool = False, count_items: bool = False) -> DataFrame:
     """One row per sale line: checkout items equal in (time_stamp, ip,
     product_id, price text, amount, currency), NULLs equal, with the greatest
     raw alloy and diamond values of all their options.
@@ -77,10 +77,10 @@ def sale_lines_pivot(events: DataFrame, keep_optionless: bool = False) -> DataFr
     items. The per-item maxima are taken before the shuffle, so only one
     row per item crosses it.
     """
-    return (checkout_items(events, keep_optionless)
-            .groupBy(*LINE_KEYS)
-            .agg(F.max("alloy_value").alias("alloy_value"),
-                 F.max("diamond_value").alias("diamond_value")))
+    aggregates = [F.max("alloy_value").alias("alloy_value"), F.max("diamond_value").alias("diamond_value")]
+    if count_items:
+        aggregates.append(F.count(F.lit(1)).alias("items"))
+    return checkout_items(events, keep_optionless).groupBy(*LINE_KEYS).agg(*aggregates)
 
 
 def clean_place(field: Column) -> Column:
@@ -93,7 +93,8 @@ def sale_lines(events: DataFrame, rates: DataFrame, geo: DataFrame,
                rates_rows: int | None = None) -> DataFrame:
     """Cleaned, enriched sale lines: the fact's columns plus the grouping
     values (``time_stamp``, ``ip``, ``price_text``) that the fact drops."""
-    return enrich_lines(sale_lines_pivot(events, keep_optionless), rates, geo, padded, rates_rows)
+    return enrich_lines(sale_lines_pivot(events, keep_optionless, count_items=True), rates, geo, padded,
+                        rates_rows)
 
 
 def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: bool = True,
@@ -110,6 +111,7 @@ def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: boo
         "amount", "currency",
         alloy_or_default(F.col("alloy_value")).alias("alloy"),
         F.coalesce(F.col("diamond_value"), F.lit(UNDEFINED)).alias("diamond"),
+        *([F.col("items")] if "items" in lines.columns else []),
     )
     rate_table = rates.select(F.col("currency_code"), F.col("exchange_rate_to_usd"))
     with_rate = left_lookup(cleaned, rate_table, cleaned["currency"] == rate_table["currency_code"],
@@ -129,6 +131,7 @@ def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: boo
         "amount", "currency",
         line_total(F.col("price_exact"), F.col("amount"), rate).alias("total_price"),
         "alloy", "diamond",
+        *([F.col("items")] if "items" in cleaned.columns else []),
     )
 
 
@@ -143,10 +146,13 @@ def fact_sale(events: DataFrame, rates: DataFrame, geo: DataFrame,
 
 
 def price_rejects(lines: DataFrame) -> DataFrame:
-    """Sale lines set aside because their price text does not parse, counted
-    per text (NULL text included)."""
-    return (lines.where(F.col("price").isNull())
-            .groupBy("price_text").agg(F.count(F.lit(1)).alias("lines")))
+    """Checkout items set aside because their price text does not parse,
+    counted per text (NULL text included), with the sale lines they form.
+    A line joined to two lookup rows is counted once."""
+    per_line = lines.where(F.col("price").isNull()).dropDuplicates(["time_stamp", "ip", "product_key", "price_text",
+                                                                     "amount", "currency"])
+    return per_line.groupBy("price_text").agg(F.sum("items").cast("bigint").alias("items"),
+                                              F.count(F.lit(1)).alias("lines"))
 
 
 # --------------------------------------------------------------------------

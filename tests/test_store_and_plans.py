@@ -114,3 +114,21 @@ def test_large_lookups_are_joined_by_shuffle_with_the_same_result(spark, small_d
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     assert result == expected
+
+
+def test_fact_sets_aside_unparsed_prices_with_item_counts(spark, odd_dir):
+    import oracle
+    jobs.fact_sale(spark, odd_dir)
+    wh = Warehouse(spark, odd_dir)
+    rejects = {r.price_text: r.items for r in wh.store.read("transform", "fact_sale_price_rejects").collect()}
+    con = oracle.connect(odd_dir)
+    expected = dict(con.execute("""
+        WITH items AS (
+          SELECT it.price AS t,
+                 CASE WHEN regexp_full_match(it.price, '[0-9]{1,3}(,[0-9]{3})*\\.[0-9]{2}') THEN replace(it.price, ',', '')
+                      ELSE translate(translate(it.price, '''.', ''), ',٫', '..') END AS c
+          FROM behavior_log e, unnest(e.cart_products) AS u(it)
+          WHERE e.collection = 'checkout_success' AND len(it.option) > 0)
+        SELECT t, count(*) FROM items WHERE t IS NULL OR NOT regexp_full_match(c, '[0-9]+(\\.[0-9]+)?')
+        GROUP BY t""").fetchall())
+    assert rejects == expected
