@@ -80,19 +80,18 @@ class TableStore:
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def _committed(self, layer: str, name: str) -> list[str]:
-        base = self.table_dir(layer, name)
-        versions = sorted(v for v in _children(self.spark, base) if v.startswith("v"))
-        return [v for v in versions if _exists(self.spark, f"{base}/{v}/{SUCCESS}")]
-
     def current_path(self, layer: str, name: str, fingerprint: str | None = None) -> str | None:
-        """Path of the newest committed version (with that fingerprint, if given)."""
-        versions = self._committed(layer, name)
-        if fingerprint is not None:
-            versions = [v for v in versions if v.endswith("-" + fingerprint)]
-        if not versions:
-            return None
-        return f"{self.table_dir(layer, name)}/{versions[-1]}"
+        """Path of the newest committed version (with that fingerprint, if
+        given). Versions are tried newest first, so the commit marker of
+        older versions is only looked up when newer ones never committed."""
+        base = self.table_dir(layer, name)
+        versions = sorted((v for v in _children(self.spark, base) if v.startswith("v")), reverse=True)
+        for version in versions:
+            if fingerprint is not None and not version.endswith("-" + fingerprint):
+                continue
+            if _exists(self.spark, f"{base}/{version}/{SUCCESS}"):
+                return f"{base}/{version}"
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
