@@ -461,22 +461,25 @@ def late_arrivals(events: DataFrame, late_after_s: int = LATE_AFTER_S,
     event time stored before them, per UTC date.
 
     Arrival order is the stored order: file path, then row position in the
-    file. The running maximum over that order is a distributed prefix scan:
-    rows are cut into chunks of ``chunk_rows`` consecutive rows, each chunk
-    computes its own running maximum, and the maxima of all earlier chunks
-    (one row per chunk) are carried in.
+    file. The running maximum over that order is a three-level prefix scan
+    that never orders the whole log in one task: inside chunks of
+    ``chunk_rows`` consecutive rows of a file (a window per chunk), across
+    the chunks of one file (one summary row per chunk), and across files
+    (one summary row per file).
     """
     rows = events.select(F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.row_index").alias("row"), "time_stamp") \
         .withColumn("chunk", F.floor(F.col("row") / chunk_rows))
-    in_chunk = (Window.partitionBy("file", "chunk").orderBy("row")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    running = rows.withColumn("before_in_chunk", F.max("time_stamp").over(in_chunk))
+    before_row = Window.partitionBy("file", "chunk").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    running = rows.withColumn("before_in_chunk", F.max("time_stamp").over(before_row))
     chunk_max = rows.groupBy("file", "chunk").agg(F.max("time_stamp").alias("chunk_max"))
-    earlier = Window.orderBy("file", "chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunk_max.select("file", "chunk", F.max("chunk_max").over(earlier).alias("before_chunk"))
-    joined = left_lookup(running, carried, ["file", "chunk"])
-    before = F.greatest(F.col("before_in_chunk"), F.col("before_chunk"))
+    before_chunk = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunk_max.select("file", "chunk", F.max("chunk_max").over(before_chunk).alias("before_chunk"))
+    file_max = chunk_max.groupBy("file").agg(F.max("chunk_max").alias("file_max"))
+    before_file = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = file_max.select("file", F.max("file_max").over(before_file).alias("before_file"))
+    joined = left_lookup(left_lookup(running, chunks, ["file", "chunk"]), files, "file")
+    before = F.greatest(F.col("before_in_chunk"), F.col("before_chunk"), F.col("before_file"))
     delay = before - F.col("time_stamp")
     late = joined.where(delay > late_after_s).select(utc_date(F.col("time_stamp")).alias("event_date"),
                                                      delay.alias("delay"))

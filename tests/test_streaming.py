@@ -82,3 +82,16 @@ def test_late_arrival_chunks_carry_the_running_maximum(spark, small_dir):
     whole = sorted(analytics.late_arrivals(events).collect())
     chunked = sorted(analytics.late_arrivals(events, chunk_rows=97).collect())
     assert whole == chunked
+
+
+def test_late_arrivals_span_files_in_path_order(spark, small_dir, tmp_path):
+    """The log cut into part files gives the same answer as the single file."""
+    from cartstar.plans import analytics
+    from cartstar.warehouse import Warehouse
+    source = tmp_path / "parts"
+    source.mkdir()
+    _split_source(small_dir, source, first_parts=PARTS)
+    split = sorted(analytics.late_arrivals(Warehouse(spark, str(source)).events(["time_stamp"]),
+                                           chunk_rows=50).collect())
+    whole = sorted(analytics.late_arrivals(Warehouse(spark, small_dir).events(["time_stamp"])).collect())
+    assert split == whole
