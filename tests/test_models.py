@@ -64,3 +64,26 @@ def test_segments_cover_each_buyer_once(spark, small_dir):
     for r in rows:
         shares = [r[c] for c in r.__fields__ if c.startswith("metal_")]
         assert sum(shares) == pytest.approx(1.0)
+
+
+def test_recommendations_match_a_brute_force_ranking(spark, small_dir):
+    """Scoring every (visitor, product) pair directly gives the same top ten."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from cartstar.plans import ml
+    from cartstar.warehouse import Warehouse
+    wh = Warehouse(spark, small_dir)
+    events = wh.events(["event_id", "ip", "collection", "product_id", "cart_products.product_id"])
+    catalog = wh.source("product_catalog")
+    got = {(r.ip, r.rank): r.product_id for r in ml.product_recommendations(events, catalog).collect()}
+    strength = ml.interactions(events)
+    categories = ml.product_categories(catalog)
+    typed = strength.join(categories, "product_id", "left").withColumn(
+        "category", F.coalesce("category", F.lit(ml.OTHER_CATEGORY)))
+    affinity = typed.groupBy("ip", "category").agg(F.sum("strength").alias("a"))
+    popularity = typed.groupBy("product_id", "category").agg(F.sum("strength").alias("p"))
+    every_pair = affinity.join(popularity, "category").withColumn("s", F.col("a") * F.col("p"))
+    ranked = every_pair.withColumn("rank", F.row_number().over(
+        Window.partitionBy("ip").orderBy(F.col("s").desc(), F.col("product_id")))).where("rank <= 10")
+    expected = {(r.ip, r.rank): r.product_id for r in ranked.collect()}
+    assert got == expected
