@@ -33,18 +33,20 @@ def purchase_edges(events: DataFrame) -> DataFrame:
             .where(F.col("product_id").isNotNull()).distinct())
 
 
-def buyer_product_components(events: DataFrame, max_rounds: int = 200) -> DataFrame:
+def buyer_product_components(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected components of the buyer-product purchase graph.
 
     Minimum-label propagation: every product starts with its own id; each
     round, an address takes the least label of its products and a product
-    the least label of its addresses, until no label changes. The label is
-    then the smallest product id in the component. Both steps are
+    the least label of its addresses, until no label changes (rounds grow
+    with the graph's diameter; the job fails rather than stop early). The
+    label is then the smallest product id in the component. Both steps are
     aggregations with map-side combining, so the proxy address with many
     products is reduced inside each task before the shuffle.
     """
     edges = _checkpointed(purchase_edges(events))
     labels = _checkpointed(edges.select("product_id").distinct().withColumn("label", F.col("product_id")))
+    converged = False
     for _ in range(max_rounds):
         ip_labels = edges.join(labels, "product_id").groupBy("ip").agg(F.min("label").alias("label"))
         new_labels = (edges.join(ip_labels, "ip").groupBy("product_id").agg(F.min("label").alias("new_label"))
@@ -55,7 +57,10 @@ def buyer_product_components(events: DataFrame, max_rounds: int = 200) -> DataFr
         changed = new_labels.where("changed").limit(1).count()
         labels = new_labels.select("product_id", "label")
         if not changed:
+            converged = True
             break
+    if not converged:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     ip_component = edges.join(labels, "product_id").groupBy("ip").agg(F.min("label").alias("component"))
     sizes_ip = ip_component.groupBy("component").agg(F.count(F.lit(1)).alias("component_ips"))
     sizes_product = labels.groupBy(F.col("label").alias("component")).agg(
