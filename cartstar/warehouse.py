@@ -36,6 +36,9 @@ TRANSFORM_TABLES = ["fact_sale", "fact_behavior", "dim_date", "dim_location",
                     "dim_product", "dim_alloy", "dim_diamond"]
 REPORT_TABLES = ["revenue_by_country", "revenue_by_month", "revenue_by_quarter", "revenue_by_product"]
 
+# Row counts of rate files that passed their checks, by path and file fingerprint.
+_CHECKED_RATES: dict[tuple[str, str], int] = {}
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None):
@@ -89,10 +92,16 @@ class Warehouse:
         return self.source("behavior_log", columns)
 
     def rates(self) -> DataFrame:
-        """The validated rate lookup; its checked row count bounds its broadcast."""
+        """The validated rate lookup; its checked row count bounds its broadcast.
+
+        A version of the rate file is checked once per process."""
         rates = self.source("currency_rates")
         if self._rates_rows is None:
-            self._rates_rows = check_rates(rates)
+            path = source_path(self.source_dir, "currency_rates")
+            key = (path, fingerprint_paths(self.spark, [path]))
+            if key not in _CHECKED_RATES:
+                _CHECKED_RATES[key] = check_rates(rates)
+            self._rates_rows = _CHECKED_RATES[key]
         return rates
 
     @property

@@ -26,3 +26,17 @@ def test_read_table_scans_a_catalog_table(spark):
     spark.createDataFrame([(1, "Ring")], "product_id bigint, product_name string") \
         .createOrReplaceTempView("catalog_view_for_test")
     assert read_table(spark, "catalog_view_for_test").count() == 1
+
+
+def test_rate_checks_reject_bad_lookups(spark):
+    import pytest
+    from cartstar.plans.seeds import InvalidRates, check_rates
+    # Made-up rate rows, each breaking one rule.
+    good = [("$", "Dollar", decimal.Decimal("1")), ("€", "Euro", decimal.Decimal("1.08"))]
+    assert check_rates(spark.createDataFrame(good, CURRENCY_RATES)) == 2
+    for bad in ([("$", "Dollar", decimal.Decimal("1")), ("$", "Dollar again", decimal.Decimal("1"))],
+                [(None, "Nothing", decimal.Decimal("1"))],
+                [("€", "Euro", decimal.Decimal("0"))],
+                [("€", "Euro", None)]):
+        with pytest.raises(InvalidRates):
+            check_rates(spark.createDataFrame(bad, CURRENCY_RATES))

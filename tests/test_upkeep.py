@@ -8,7 +8,6 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from cartstar import jobs
 
