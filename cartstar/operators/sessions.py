@@ -34,11 +34,13 @@ def with_previous(rows: DataFrame, key: str, ts: str, order: list[str], carry: l
     """
     rows = _bucketed(rows, ts, bucket_s)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in order])
-    with_lag = rows.select("*", *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in [ts] + carry])
-    ordering = F.struct(F.col(ts), *[F.col(c) for c in order])
-    last = (rows.groupBy(key, "_bucket")
-            .agg(*[F.max_by(F.col(c), ordering).alias(f"_last_{c}") for c in [ts] + carry])
-            .withColumn("_bucket", F.col("_bucket") + 1))
+    # One sorted pass gives each row its predecessor and marks the bucket's
+    # last row (no successor); those last rows are the one-row summaries
+    # handed to the next bucket.
+    with_lag = rows.select("*", *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in [ts] + carry],
+                           F.lead(ts).over(in_bucket).isNull().alias("_is_last"))
+    last = with_lag.where("_is_last").select(
+        key, (F.col("_bucket") + 1).alias("_bucket"), *[F.col(c).alias(f"_last_{c}") for c in [ts] + carry])
     joined = with_lag.join(last, [key, "_bucket"], "left")
     first_in_bucket = F.col(f"_lag_{ts}").isNull()
     out = joined.select(
