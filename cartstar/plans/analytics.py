@@ -404,10 +404,12 @@ def cart_abandonment(events: DataFrame, window_s: int = SECONDS_PER_DAY) -> Data
     checkouts = relevant.where(F.col("collection") == CHECKOUT).select("ip", "time_stamp") \
         .distinct().select("ip", "time_stamp", F.lit(0).alias("kind"))
     both = additions.unionByName(checkouts).withColumn("bucket", F.floor(F.col("time_stamp") / bucket_s))
-    # Additions sort before checkouts of the same second, so a checkout in the
-    # addition's own second is among the rows that follow it (inclusive bound).
-    following = (Window.partitionBy("ip", "bucket").orderBy(F.col("time_stamp"), F.col("kind").desc())
-                 .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # A running minimum over the bucket in reverse time order is the earliest
+    # checkout at or after each row, in one linear pass. Checkouts come before
+    # additions of the same second in this order, so a checkout in the
+    # addition's own second counts (the bound is inclusive).
+    following = (Window.partitionBy("ip", "bucket").orderBy(F.col("time_stamp").desc(), F.col("kind").asc())
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     with_next = both.withColumn("next_in_bucket",
                                 F.min(F.when(F.col("kind") == 0, F.col("time_stamp"))).over(following))
     first_per_bucket = (checkouts.withColumn("bucket", F.floor(F.col("time_stamp") / bucket_s) - 1)
