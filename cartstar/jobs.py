@@ -133,7 +133,7 @@ def revenue_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_month_legacy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly revenue on unpadded date keys, as the original models join."""
+    """Monthly revenue on unpadded (legacy) date keys, collisions included."""
     from cartstar.plans import reports
     wh = Warehouse(spark, source_dir)
     return reports.revenue_by_month_legacy_keys(wh.table("fact_sale"), wh.table("dim_date"))

@@ -55,9 +55,9 @@ def revenue_by_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def revenue_by_month_legacy_keys(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Monthly revenue joined on unpadded date keys, reproducing the original
-    models: 11 January and 1 November share '2020111', so when both dates
-    occur a line counts in both months."""
+    """Monthly revenue joined on unpadded (legacy) date keys: 11 January and
+    1 November share '2020111', so when both dates occur a line counts in
+    both months. Kept to reconcile with figures produced on legacy keys."""
     def legacy(df: DataFrame) -> DataFrame:
         day = F.to_date(F.col("date_key"), "yyyyMMdd")
         return df.withColumn("legacy_key", unpadded_date_key(day))
