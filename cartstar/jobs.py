@@ -556,3 +556,10 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late rows per date, measured against arrival (stored) order."""
     from cartstar.plans import analytics
     return analytics.late_arrivals(Warehouse(spark, source_dir).events(["time_stamp"]))
+
+
+def currency_rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, sale lines whose currency has no rate and their share."""
+    from cartstar.plans import audits
+    wh = Warehouse(spark, source_dir)
+    return audits.currency_rate_coverage(wh.table("fact_sale"), wh.rates(), wh.rates_rows)

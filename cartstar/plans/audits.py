@@ -190,3 +190,17 @@ def audit_uncatalogued_products(events: DataFrame, catalog: DataFrame) -> DataFr
     known = maybe_broadcast(catalog.select(F.col("product_id").alias("pid")).distinct())
     return (counted.join(known, "pid", "left_anti")
             .select(F.col("pid").alias("product_id"), "event_rows", "checkout_items"))
+
+
+def currency_rate_coverage(fact: DataFrame, rates: DataFrame, rates_rows: int | None = None) -> DataFrame:
+    """Per month of sale, how many sale lines carry a currency the rate
+    lookup lacks (so no dollar total), and their share of the month's lines.
+    A rising share means the lookup needs new codes."""
+    codes = rates.select(F.col("currency_code").alias("currency"), F.lit(True).alias("known"))
+    lines = fact.select(F.concat(F.substring("date_key", 1, 4), F.lit("-"), F.substring("date_key", 5, 2))
+                        .alias("year_month"), "currency")
+    joined = lines.join(maybe_broadcast(codes, rates_rows), "currency", "left")
+    unrated = F.col("currency").isNotNull() & (F.col("currency") != "") & F.col("known").isNull()
+    monthly = joined.groupBy("year_month").agg(F.count(F.lit(1)).alias("lines"),
+                                               F.count_if(unrated).alias("unrated_lines"))
+    return monthly.withColumn("unrated_share", F.col("unrated_lines") / F.col("lines"))
