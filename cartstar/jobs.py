@@ -563,3 +563,11 @@ def currency_rate_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     from cartstar.plans import audits
     wh = Warehouse(spark, source_dir)
     return audits.currency_rate_coverage(wh.table("fact_sale"), wh.rates(), wh.rates_rows)
+
+
+def revenue_by_stone_and_pearl(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and sale lines per stone and pearl colour bought."""
+    from cartstar.plans import analytics, transform
+    wh = Warehouse(spark, source_dir)
+    return analytics.revenue_by_stone_and_pearl(wh.events(transform.SALE_SOURCE_COLUMNS), wh.rates(),
+                                                wh.source("ip_locations"), wh.rates_rows)

@@ -101,6 +101,37 @@ def revenue_by_diamond(fact: DataFrame, dim_diamond: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), exact_sum(F.col("total_price")).alias("revenue"))
 
 
+def revenue_by_stone_and_pearl(events: DataFrame, rates: DataFrame, geo: DataFrame,
+                               rates_rows: int | None = None) -> DataFrame:
+    """Revenue and sale lines per stone and pearl colour chosen on purchased
+    items, on the sales fact's lines and dollar totals.
+
+    A line's stone is the greatest value of its options labelled ``stone...``
+    and its pearl colour the greatest of those labelled ``pear``, taken like
+    the fact's alloy and diamond (per item first, then per line); lines
+    without one show 'Undefined'.
+    """
+    from cartstar.operators.flatten import cart_items
+    from cartstar.operators.options import greatest_with_fallback
+    from cartstar.plans.transform import LINE_KEYS, enrich_lines
+    items = cart_items(events.where(F.col("collection") == CHECKOUT), ["time_stamp", "ip"]) \
+        .where(has_elements(F.col("item.option")))
+    options = F.col("item.option")
+    picked = items.select(
+        "time_stamp", "ip",
+        *[F.col(f"item.{c}").alias(c) for c in ("product_id", "price", "amount", "currency")],
+        greatest_with_fallback(options, lambda label: label == F.lit("alloy"), None).alias("alloy_value"),
+        greatest_with_fallback(options, lambda label: label == F.lit("diamond"), None).alias("diamond_value"),
+        greatest_with_fallback(options, lambda label: label.startswith("stone"), None).alias("stone"),
+        greatest_with_fallback(options, lambda label: label == F.lit("pear"), None).alias("pearl"))
+    lines = picked.groupBy(*LINE_KEYS).agg(*[F.max(c).alias(c) for c in
+                                            ("alloy_value", "diamond_value", "stone", "pearl")])
+    enriched = enrich_lines(lines, rates, geo, rates_rows=rates_rows, carry=("stone", "pearl"))
+    return enriched.groupBy(F.coalesce(F.col("stone"), F.lit(UNDEFINED)).alias("stone"),
+                            F.coalesce(F.col("pearl"), F.lit(UNDEFINED)).alias("pearl")).agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum(F.col("total_price")).alias("revenue"))
+
+
 def top_products(fact: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products with the highest revenue (ties by lower key).
 

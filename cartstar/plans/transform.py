@@ -98,8 +98,9 @@ def sale_lines(events: DataFrame, rates: DataFrame, geo: DataFrame,
 
 
 def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: bool = True,
-                 rates_rows: int | None = None) -> DataFrame:
-    """Clean pivoted sale lines, look up rates and places, and key them."""
+                 rates_rows: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Clean pivoted sale lines, look up rates and places, and key them.
+    Columns named in ``carry`` pass through unchanged."""
     day = utc_date(F.col("time_stamp"))
     cleaned = lines.select(
         "time_stamp",
@@ -112,6 +113,7 @@ def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: boo
         alloy_or_default(F.col("alloy_value")).alias("alloy"),
         F.coalesce(F.col("diamond_value"), F.lit(UNDEFINED)).alias("diamond"),
         *([F.col("items")] if "items" in lines.columns else []),
+        *carry,
     )
     rate_table = rates.select(F.col("currency_code"), F.col("exchange_rate_to_usd"))
     with_rate = left_lookup(cleaned, rate_table, cleaned["currency"] == rate_table["currency_code"],
@@ -132,6 +134,7 @@ def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: boo
         line_total(F.col("price_exact"), F.col("amount"), rate).alias("total_price"),
         "alloy", "diamond",
         *([F.col("items")] if "items" in cleaned.columns else []),
+        *carry,
     )
 
 
