@@ -21,6 +21,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartstar.session import warehouse_root
 
@@ -121,3 +122,52 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+class DayGenerations:
+    """A day-partitioned table written in generations, for incremental merges.
+
+    Each write adds a generation folder ``<root>/g<sequence>-<tag>`` holding
+    only the days it rewrites, one ``_day=<n>`` folder per day, committed by
+    Spark's ``_SUCCESS`` marker. A day's current rows are its folder in the
+    newest committed generation that holds it. Rewriting some days therefore
+    never touches files written before, a stopped write stays invisible, and
+    a batch costs what its days hold rather than the whole table. Rows keep
+    their ``day`` column; the ``_day`` folder level only locates them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _glob(self, pattern: str) -> list[str]:
+        fs, jpath = _fs(self.spark, f"{self.root}/{pattern}")
+        found = fs.globStatus(jpath)
+        return [] if found is None else [status.getPath().toString() for status in found]
+
+    def current_paths(self, days: list[int] | None = None) -> list[str]:
+        committed = {path.rsplit("/", 1)[0] for path in self._glob(f"g*/{SUCCESS}")}
+        newest: dict[int, tuple[str, str]] = {}
+        for path in self._glob("g*/_day=*"):
+            generation, folder = path.rsplit("/", 1)
+            if generation not in committed:
+                continue
+            day = int(folder.split("=", 1)[1])
+            name = generation.rsplit("/", 1)[1]
+            if day not in newest or name > newest[day][0]:
+                newest[day] = (name, path)
+        wanted = newest if days is None else {d: newest[d] for d in days if d in newest}
+        return [path for _, path in sorted(wanted.values())]
+
+    def read(self, days: list[int] | None = None) -> DataFrame | None:
+        """Current rows of the given days (all days when None); None if none exist."""
+        paths = self.current_paths(days)
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def write(self, df: DataFrame, sequence: int) -> None:
+        """Add a generation holding ``df``'s days, one file per day."""
+        path = f"{self.root}/g{sequence:012d}-{uuid.uuid4().hex[:8]}"
+        (df.withColumn("_day", F.col("day")).repartition("_day")
+         .write.mode("errorifexists").partitionBy("_day").parquet(path))
