@@ -132,3 +132,18 @@ def test_fact_sets_aside_unparsed_prices_with_item_counts(spark, odd_dir):
         SELECT t, count(*) FROM items WHERE t IS NULL OR NOT regexp_full_match(c, '[0-9]+(\\.[0-9]+)?')
         GROUP BY t""").fetchall())
     assert rejects == expected
+
+
+def test_day_generations_keep_the_newest_committed_copy_of_each_day(spark, tmp_path):
+    from cartstar.sources.store import DayGenerations
+    table = DayGenerations(spark, str(tmp_path / "days"))
+    assert table.read() is None
+    table.write(spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "day int, v string"), 0)
+    table.write(spark.createDataFrame([(2, "z")], "day int, v string"), 1)
+    # A generation whose write never committed: a day folder but no _SUCCESS marker.
+    broken = tmp_path / "days" / "g000000000009-deadbeef" / "_day=1"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_bytes(b"not parquet")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a"), (2, "z")]
+    assert sorted(tuple(r) for r in table.read([2]).collect()) == [(2, "z")]
+    assert table.read([7]) is None
