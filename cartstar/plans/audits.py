@@ -47,18 +47,20 @@ def audit_duplicate_keys(dims: dict[str, DataFrame]) -> DataFrame:
 def audit_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact key values with no row in their dimension, with their lines and revenue.
 
-    The fact is first reduced to one row per key value (map-side partial
-    aggregation), and only those rows meet the dimension's distinct keys.
+    One pass over the fact: its five key columns are stacked into
+    (key_column, key_value) rows and reduced to one row per value (map-side
+    partial aggregation), which then meets the stacked distinct keys of all
+    five dimensions in a single anti-join.
     """
-    frames = []
-    for dimension, key in DIMENSION_KEYS:
-        per_value = fact.groupBy(key).agg(F.count(F.lit(1)).alias("lines"),
-                                          exact_sum(F.col("total_price")).alias("revenue"))
-        keys = dims[dimension].select(key).distinct()
-        orphans = per_value.join(keys, key, "left_anti")
-        frames.append(orphans.select(F.lit(key).alias("key_column"),
-                                     F.col(key).cast("string").alias("key_value"), "lines", "revenue"))
-    return _union_all(frames)
+    stacked = ", ".join(f"'{key}', cast({key} as string)" for _, key in DIMENSION_KEYS)
+    values = fact.select(F.expr(f"stack({len(DIMENSION_KEYS)}, {stacked}) as (key_column, key_value)"),
+                         "total_price")
+    per_value = values.groupBy("key_column", "key_value").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum(F.col("total_price")).alias("revenue"))
+    known = _union_all([dims[dimension].select(F.lit(key).alias("key_column"),
+                                               F.col(key).cast("string").alias("key_value"))
+                        for dimension, key in DIMENSION_KEYS]).distinct()
+    return per_value.join(known, ["key_column", "key_value"], "left_anti")
 
 
 def audit_unknown_currencies(fact: DataFrame, rates: DataFrame, rates_rows: int | None = None) -> DataFrame:
