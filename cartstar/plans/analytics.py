@@ -12,8 +12,9 @@ Scale notes, applying throughout:
 * Aggregations run with map-side partial aggregation, so a hot key (the
   shared proxy address, a best-selling product) is combined inside each task
   before the shuffle and never gathers its raw rows in one place.
-* Windows run only over already-aggregated rows (one per product, country or
-  day), never over raw events of one key.
+* Windows run over already-aggregated rows (one per product, country or
+  day) or over the raw events of one (address, day), never over all raw
+  events of one key.
 """
 
 from __future__ import annotations
