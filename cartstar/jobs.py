@@ -571,3 +571,10 @@ def revenue_by_stone_and_pearl(spark: SparkSession, source_dir: str) -> DataFram
     wh = Warehouse(spark, source_dir)
     return analytics.revenue_by_stone_and_pearl(wh.events(transform.SALE_SOURCE_COLUMNS), wh.rates(),
                                                 wh.source("ip_locations"), wh.rates_rows)
+
+
+def session_entry_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase rate of sessions by the event type that opened them."""
+    from cartstar.plans import sessions as session_plans
+    return session_plans.session_entry_conversion(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]))

@@ -63,3 +63,15 @@ def first_events(tagged: DataFrame, n: int = 3) -> DataFrame:
     joined = ranked.join(offsets, ["ip", "session_start", "_day"])
     step = (F.col("_offset") + F.col("_rank_in_day")).cast("int")
     return joined.where(step <= n).select(*tagged.columns, step.alias("step"))
+
+
+def session_entry_conversion(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Sessions, purchasing sessions and their share, by the event type that
+    opened the session (first event by time, then event id)."""
+    tagged = sessionize(events, gap_s)
+    opened = first_events(tagged, 1).select("ip", "session_start", F.col("collection").alias("entry_collection"))
+    bought = tagged.groupBy("ip", "session_start").agg(F.max(F.col("collection") == CHECKOUT).alias("purchased"))
+    joined = opened.join(bought, ["ip", "session_start"])
+    return joined.groupBy("entry_collection").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("purchased").alias("purchasing_sessions")) \
+        .withColumn("conversion", F.col("purchasing_sessions") / F.col("sessions"))
