@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartstar.llm import byte_bpe, exact_dedup, line_dedup, mixing, quality_rules, sharding, token_files
+from cartstar.llm import (
+    byte_bpe,
+    exact_dedup,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_files,
+)
 from cartstar.llm.corpus import documents, scratch_folder, stored, whole_text
 
 SHARDS = 8
@@ -72,3 +83,21 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     found = token_files.token_files(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"))
     return found.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
                         F.crc32(token_files.id_bytes(F.col("ids"))).alias("ids_crc32"))
+
+
+def scored_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the ``labels`` of those not held out."""
+    docs = documents(spark, source_dir)
+    model = quality_classifier.fit_classifier(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-equal texts of every document and whether the document stays."""
+    return near_dedup.near_duplicate_groups(documents(spark, source_dir))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well a network trained on all documents predicts the words of each."""
+    return lm_scoring.score_documents(documents(spark, source_dir))
