@@ -115,10 +115,10 @@ class LibraryEncoder:
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
         matches = self.split.findall(text)
-        new = [match for match in set(matches).difference(self.memo) if len(match) <= self.memo.longest]
+        new = [match for match in set(matches) if match not in self.memo and len(match) <= self.memo.longest]
         if len(self.memo) + len(new) > self.memo.limit:
             self.memo.clear()
-            new = list(set(matches))
+            new = [match for match in set(matches) if len(match) <= self.memo.longest]
         for match, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.memo[match] = np.array(encoded.ids, "<i4").tobytes()
         return b"".join(map(self.memo.__getitem__, matches))
