@@ -29,9 +29,6 @@ COMMA_GROUPED = r"^[0-9]{1,3}(,[0-9]{3})*\.[0-9]{2}\z"
 CLEAN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 ARABIC_DECIMAL_SEPARATOR = "٫"
 
-# Money is exact: prices keep six decimal places, rates eleven.
-PRICE_DECIMAL = T.DecimalType(18, 6)
-
 
 def clean_price_text(text: Column) -> Column:
     """Apply steps 1 and 2 of the rule; NULL stays NULL."""
@@ -51,11 +48,6 @@ def parsed_price_text(text: Column) -> Column:
     return F.when(cleaned.rlike(CLEAN_NUMBER), cleaned)
 
 
-def parse_price_decimal(text: Column) -> Column:
-    """Exact price as ``decimal(18,6)``; NULL when the text does not parse."""
-    return parsed_price_text(text).try_cast(PRICE_DECIMAL)
-
-
 def parse_price(text: Column) -> Column:
     """Price as a double (the value of the cleaned decimal text)."""
     return parsed_price_text(text).try_cast(T.DoubleType())

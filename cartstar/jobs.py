@@ -486,7 +486,8 @@ def upsert_ip_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_fact_sale_dates(spark: SparkSession, source_dir: str, start: str = "2019-11-01",
                             end: str = "2019-12-31") -> DataFrame:
     """Rebuild the sales-fact lines of an inclusive UTC date range and
-    replace only those dates in the stored fact; returns the rebuilt lines.
+    replace only those dates in the newest stored fact, whatever sources it was
+    built from; returns the rebuilt lines.
 
     Sale lines never span dates (the event second is a grouping key), so the
     events are filtered to the range before grouping, and the filter reaches
@@ -500,10 +501,12 @@ def refresh_fact_sale_dates(spark: SparkSession, source_dir: str, start: str = "
     events = wh.events(transform.SALE_SOURCE_COLUMNS).where(
         (F.col("time_stamp") >= low) & (F.col("time_stamp") < high))
     fresh = transform.fact_sale(events, wh.rates(), wh.source("ip_locations"), rates_rows=wh.rates_rows)
-    current = wh.table("fact_sale")
+    kept = wh.store.exists("transform", "fact_sale")
+    current = wh.store.read("transform", "fact_sale") if kept else wh.table("fact_sale")
     in_range = F.col("date_key").between(first_key, last_key)
     refreshed = current.where(~in_range).unionByName(fresh)
-    stored = wh.store.replace(refreshed, "transform", "fact_sale", wh.fingerprint)
+    # Its other dates may stem from older sources, so the result never counts as built from the current ones.
+    stored = wh.store.replace(refreshed, "transform", "fact_sale", "refreshed")
     return stored.where(in_range)
 
 

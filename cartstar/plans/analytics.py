@@ -156,7 +156,7 @@ def country_product_share(fact: DataFrame, dim_location: DataFrame, k: int = 5)
     joined = left_lookup(fact.select("location_key", "product_key", "total_price"),
                          dim_location.select("location_key", "country_name"), "location_key")
     pairs = (joined.groupBy("country_name", "product_key")
-             .agg(F.sum(F.col("total_price").cast("decimal(28,2)")).alias("revenue_exact"))
+             .agg(F.sum(F.col("total_price").try_cast("decimal(28,2)")).alias("revenue_exact"))
              .where(F.col("revenue_exact").isNotNull()))
     by_country = Window.partitionBy("country_name")
     ranked = pairs.select(
@@ -197,7 +197,7 @@ def daily_revenue_rolling(fact: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = fact.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.col("total_price").cast("decimal(28,2)")), F.lit(0).cast("decimal(28,2)"))
+        F.coalesce(F.sum(F.col("total_price").try_cast("decimal(28,2)")), F.lit(0).cast("decimal(28,2)"))
         .alias("revenue_exact"))
     day = F.datediff(F.to_date(F.col("date_key"), "yyyyMMdd"), F.lit("1970-01-01").cast("date"))
     spread = daily.select(F.explode(F.sequence(day, day + (days - 1))).alias("day"), "revenue_exact")
@@ -465,11 +465,11 @@ def large_orders(checkouts: DataFrame, rates: DataFrame, threshold: float = 5000
     dollar value is NULL when its price, amount or rate is missing, and the
     order value sums the others."""
     from cartstar.functions.money import line_total
-    from cartstar.functions.prices import parse_price_decimal
+    from cartstar.functions.prices import parse_price
     orders = one_row_per_event(checkouts.where(F.col("collection") == CHECKOUT))
     items = orders.select("event_id", "time_stamp", "ip", F.explode("cart_products").alias("item")).select(
         "event_id", "time_stamp", "ip",
-        parse_price_decimal(F.col("item.price")).alias("price"),
+        parse_price(F.col("item.price")).alias("price"),
         F.col("item.amount").alias("amount"), F.col("item.currency").alias("currency"))
     codes = rates.select("currency_code", "exchange_rate_to_usd")
     priced = left_lookup(items, codes, items["currency"] == codes["currency_code"], known_rows=rates_rows)

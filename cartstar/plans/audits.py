@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartstar.functions.calendar import date_key, unpadded_date_key
-from cartstar.functions.money import LOCAL_AMOUNT_DECIMAL, exact_sum, local_amount
-from cartstar.functions.prices import PRICE_DECIMAL, parse_price
+from cartstar.functions.money import exact_sum, local_amount
+from cartstar.functions.prices import parse_price
 from cartstar.operators.lookups import maybe_broadcast
 from cartstar.operators.options import has_elements
 from cartstar.plans.transform import CHECKOUT
@@ -68,10 +68,12 @@ def audit_unknown_currencies(fact: DataFrame, rates: DataFrame, rates_rows: int
     candidates = fact.where(F.col("currency").isNotNull() & (F.col("currency") != ""))
     codes = rates.select(F.col("currency_code").alias("currency"))
     unknown = candidates.join(maybe_broadcast(codes, rates_rows), "currency", "left_anti")
-    amount = local_amount(F.col("price").cast(PRICE_DECIMAL), F.col("amount"))
+    amount = local_amount(F.col("price"), F.col("amount"))
+    exact = F.sum(amount).cast(T.DoubleType())
+    large = F.sum(F.when(amount.isNull(), F.col("price") * F.col("amount")))  # more digits than the exact type holds
     return unknown.groupBy("currency").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(amount.cast(LOCAL_AMOUNT_DECIMAL)).cast(T.DoubleType()).alias("local_amount"))
+        F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0))).alias("local_amount"))
 
 
 _DECIMAL_TAIL = "[.,٫]([0-9]{1,2})\\z"

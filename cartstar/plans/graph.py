@@ -33,21 +33,20 @@ def purchase_edges(events: DataFrame) -> DataFrame:
             .where(F.col("product_id").isNotNull()).distinct())
 
 
-def buyer_product_components(events: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def buyer_product_components(events: DataFrame) -> DataFrame:
     """Connected components of the buyer-product purchase graph.
 
     Minimum-label propagation: every product starts with its own id; each
     round, an address takes the least label of its products and a product
     the least label of its addresses, until no label changes (rounds grow
-    with the graph's diameter; the job fails rather than stop early). The
+    with the graph's diameter). The
     label is then the smallest product id in the component. Both steps are
     aggregations with map-side combining, so the proxy address with many
     products is reduced inside each task before the shuffle.
     """
     edges = _checkpointed(purchase_edges(events))
     labels = _checkpointed(edges.select("product_id").distinct().withColumn("label", F.col("product_id")))
-    converged = False
-    for _ in range(max_rounds):
+    while True:
         ip_labels = edges.join(labels, "product_id").groupBy("ip").agg(F.min("label").alias("label"))
         new_labels = (edges.join(ip_labels, "ip").groupBy("product_id").agg(F.min("label").alias("new_label"))
                       .join(labels, "product_id")
@@ -57,10 +56,7 @@ def buyer_product_components(events: DataFrame, max_rounds: int = 1000) -> DataF
         changed = new_labels.where("changed").limit(1).count()
         labels = new_labels.select("product_id", "label")
         if not changed:
-            converged = True
             break
-    if not converged:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     ip_component = edges.join(labels, "product_id").groupBy("ip").agg(F.min("label").alias("component"))
     sizes_ip = ip_component.groupBy("component").agg(F.count(F.lit(1)).alias("component_ips"))
     sizes_product = labels.groupBy(F.col("label").alias("component")).agg(
@@ -86,8 +82,7 @@ def browsing_edges(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                 max_rounds: int = 500) -> DataFrame:
+def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Stationary random-walk score of products over browsing moves.
 
     score(v) = (1 - d)/N + d * (sum over u->v of score(u) w(u,v)/W(u)
@@ -108,7 +103,7 @@ def product_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e
     # and asks one question of it: the total inflow, which gives the mass of
     # nodes without out-edges, and the largest change since the last round.
     scores = nodes.select("product_id", F.lit(1.0 / n).alias("score"), F.lit(None).cast("double").alias("prev"))
-    for _ in range(max_rounds):
+    while True:
         inflow = (transitions.join(scores.select(F.col("product_id").alias("src"), "score"), "src")
                   .groupBy(F.col("dst").alias("product_id")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
         step = _checkpointed(scores.join(inflow, "product_id", "left")

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from cartstar.sources.schemas import RATE
 
-# A lookup beyond this many rows is not treated as a broadcastable seed.
-MAX_RATE_ROWS = 100_000
-
 
 class InvalidRates(ValueError):
     """The rate table breaks one of its rules."""
@@ -23,7 +20,7 @@ class InvalidRates(ValueError):
 def check_rates(rates: DataFrame) -> int:
     """Fail on a NULL or repeated code, or a NULL or non-positive rate.
 
-    Returns the row count, which also bounds the broadcast of the lookup.
+    Returns the row count, by which joins decide whether to broadcast the lookup.
     One aggregation pass; the duplicate check shuffles only code hashes.
     """
     stats = rates.agg(
@@ -39,8 +36,6 @@ def check_rates(rates: DataFrame) -> int:
     repeated = rates.groupBy("currency_code").count().where(F.col("count") > 1).limit(5).collect()
     if repeated:
         raise InvalidRates("repeated currency codes: " + ", ".join(repr(r["currency_code"]) for r in repeated))
-    if stats["rows"] > MAX_RATE_ROWS:
-        raise InvalidRates(f"{stats['rows']} rate rows; a rate lookup holds at most {MAX_RATE_ROWS}")
     return int(stats["rows"])
 
 

@@ -27,7 +27,7 @@ from cartstar.functions.alloys import UNDEFINED, alloy_or_default, normalize_all
 from cartstar.functions.calendar import calendar_columns, date_key, unpadded_date_key, utc_date
 from cartstar.functions.keys import surrogate_key
 from cartstar.functions.money import line_total, local_line_total
-from cartstar.functions.prices import parse_price_decimal
+from cartstar.functions.prices import parse_price
 from cartstar.operators.flatten import cart_items
 from cartstar.operators.lookups import left_lookup
 from cartstar.operators.options import (cart_values, event_values, greatest_labelled,
@@ -108,7 +108,7 @@ def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: boo
         (date_key(day) if padded else unpadded_date_key(day)).alias("date_key"),
         F.coalesce(F.col("product_id"), F.lit(0).cast("bigint")).alias("product_key"),
         F.col("price").alias("price_text"),
-        parse_price_decimal(F.col("price")).alias("price_exact"),
+        parse_price(F.col("price")).alias("price_value"),
         "amount", "currency",
         alloy_or_default(F.col("alloy_value")).alias("alloy"),
         F.coalesce(F.col("diamond_value"), F.lit(UNDEFINED)).alias("diamond"),
@@ -129,9 +129,9 @@ def enrich_lines(lines: DataFrame, rates: DataFrame, geo: DataFrame, padded: boo
         "product_key",
         F.md5(F.col("alloy")).alias("alloy_key"),
         F.md5(F.col("diamond")).alias("diamond_key"),
-        F.col("price_exact").cast(T.DoubleType()).alias("price"),
+        F.col("price_value").alias("price"),
         "amount", "currency",
-        line_total(F.col("price_exact"), F.col("amount"), rate).alias("total_price"),
+        line_total(F.col("price_value"), F.col("amount"), rate).alias("total_price"),
         "alloy", "diamond",
         *([F.col("items")] if "items" in cleaned.columns else []),
         *carry,
@@ -272,7 +272,7 @@ def dim_diamond(events: DataFrame) -> DataFrame:
 # Behaviour fact
 
 
-BEHAVIOR_KEYS = ["time_stamp", "ip", "product_id", "price_exact", "amount", "currency", "collection"]
+BEHAVIOR_KEYS = ["time_stamp", "ip", "product_id", "price_value", "amount", "currency", "collection"]
 
 
 def fact_behavior(events: DataFrame) -> DataFrame:
@@ -298,7 +298,7 @@ def fact_behavior(events: DataFrame) -> DataFrame:
     item_rows = items.select(
         "time_stamp", "ip",
         F.col("item.product_id").alias("product_id"),
-        parse_price_decimal(F.col("item.price")).alias("price_exact"),
+        parse_price(F.col("item.price")).alias("price_value"),
         F.col("item.amount").alias("amount"),
         F.col("item.currency").alias("currency"),
         "collection",
@@ -306,7 +306,7 @@ def fact_behavior(events: DataFrame) -> DataFrame:
           for name, match, _ in rules])
     event_rows = events.where(has_elements(F.col("option"))).select(
         "time_stamp", "ip", "product_id",
-        parse_price_decimal(F.lit("0.00")).alias("price_exact"),
+        parse_price(F.lit("0.00")).alias("price_value"),
         F.lit(0).cast("bigint").alias("amount"),
         "currency", "collection",
         *[greatest_with_fallback(F.col("option"), match, wide).alias(name)
@@ -316,9 +316,9 @@ def fact_behavior(events: DataFrame) -> DataFrame:
              .agg(*[F.max(name).alias(name) for name, _, _ in rules]))
     return lines.select(
         "time_stamp", "ip", "product_id",
-        F.col("price_exact").cast(T.DoubleType()).alias("price"),
+        F.col("price_value").alias("price"),
         "amount", "currency", "collection",
         F.coalesce(normalize_alloy(F.col("alloy")), F.lit(UNKNOWN)).alias("alloy"),
         "diamond", "pearl", "stone",
-        local_line_total(F.col("price_exact"), F.col("amount")).alias("total_price"),
+        local_line_total(F.col("price_value"), F.col("amount")).alias("total_price"),
     )

@@ -1,25 +1,8 @@
-"""A fingerprint of the job code itself.
+"""The version of the rows that jobs store and of the state that streams keep.
 
-Stored tables are reused only when both their inputs and the code that
-built them are unchanged, and streaming checkpoints are kept per code
-fingerprint, because a changed job may keep different state. The fingerprint
-hashes every Python and SQL file of the package.
+Stored tables and stream checkpoints are used again only under the same version.
+Raise it when a change alters what a job stores; other edits leave tables and
+checkpoints in use. It also holds when the package runs from a zip file.
 """
 
-from __future__ import annotations
-
-import functools
-import hashlib
-from pathlib import Path
-
-PACKAGE = Path(__file__).resolve().parent
-
-
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    digest = hashlib.sha1()
-    for path in sorted(PACKAGE.rglob("*")):
-        if path.suffix in (".py", ".sql") and path.is_file():
-            digest.update(str(path.relative_to(PACKAGE)).encode("utf-8"))
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+ROWS_VERSION = "2"

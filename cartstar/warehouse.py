@@ -26,7 +26,7 @@ from cartstar.plans.seeds import check_rates, rate_seed
 from cartstar.sources.readers import read_source, source_path
 from cartstar.sources.schemas import SOURCES
 from cartstar.sources.store import TableStore, fingerprint_paths
-from cartstar.version import code_fingerprint
+from cartstar.version import ROWS_VERSION
 
 TRANSFORM = "transform"
 REPORT = "report"
@@ -78,11 +78,11 @@ class Warehouse:
         return self._ensure_fingerprint()
 
     def _ensure_fingerprint(self) -> str:
-        """Inputs and code: the source files' fingerprint joined with the
-        package's, so a code change never reuses tables built by older code."""
+        """The source files' fingerprint and the version of the stored rows, so
+        tables whose rows have changed their meaning are never reused."""
         if self._fingerprint is None:
             sources = fingerprint_paths(self.spark, [source_path(self.source_dir, name) for name in sorted(SOURCES)])
-            self._fingerprint = f"{sources}{code_fingerprint()}"
+            self._fingerprint = f"{sources}r{ROWS_VERSION}"
         return self._fingerprint
 
     def source(self, name: str, columns: list[str] | None = None) -> DataFrame:

@@ -13,13 +13,13 @@ NAMES = [name for name in available() if name != "sale_lines"]
 
 
 @pytest.fixture(scope="module")
-def duck_small(small_dir):
-    return oracle.connect(small_dir)
+def duck_small(spark, small_dir):
+    return oracle.connect(small_dir, spark)
 
 
 @pytest.fixture(scope="module")
-def duck_odd(odd_dir):
-    return oracle.connect(odd_dir)
+def duck_odd(spark, odd_dir):
+    return oracle.connect(odd_dir, spark)
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -39,4 +39,4 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, duck_odd, name):
 def test_reference_sql_reads_shared_inputs_as_ctes():
     sql = reference_sql("revenue_by_country")
     assert sql.startswith("WITH sale_lines AS (")
-    assert "dim_location AS (" in sql
+    assert "fact_sale AS (" in sql

@@ -13,7 +13,7 @@ from cartstar.functions.alloys import alloy_or_default, normalize_alloy
 from cartstar.functions.calendar import calendar_columns, date_key, unpadded_date_key, utc_date
 from cartstar.functions.keys import surrogate_key
 from cartstar.functions.money import exact_sum, line_total
-from cartstar.functions.prices import parse_price, parse_price_decimal
+from cartstar.functions.prices import parse_price
 
 PRICES = [
     ("1,234.56", 1234.56), ("60.00", 60.0), ("1.234,56", 1234.56), ("1.234", 1234.0),
@@ -34,10 +34,11 @@ def test_price_rule(spark):
         assert got[text] == expected, text
 
 
-def test_price_decimal_is_exact(spark):
-    df = spark.createDataFrame([("1,234.56",), ("0,005",)], "t string")
-    rows = df.select(parse_price_decimal(F.col("t")).alias("p")).collect()
-    assert [r.p for r in rows] == [decimal.Decimal("1234.560000"), decimal.Decimal("0.005000")]
+def test_long_prices_keep_their_value_and_total(spark):
+    df = spark.createDataFrame([("1234567890123,45",), ("1,2345678",)], "t string").withColumn("p", parse_price(F.col("t")))
+    one, rate = F.lit(1).cast("bigint"), F.lit(decimal.Decimal("1")).cast(RATE)
+    rows = df.select("p", line_total(F.col("p"), one, rate).alias("total")).collect()
+    assert [tuple(r) for r in rows] == [(1234567890123.45, 1234567890123.45), (1.2345678, 1.23)]
 
 
 ALLOYS = [

@@ -4,6 +4,11 @@ all work in the JVM."""
 
 from __future__ import annotations
 
+import shutil
+from collections import Counter
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +65,20 @@ def test_refresh_replaces_only_its_dates(spark, small_dir):
     assert rebuilt and all("20191201" <= r.date_key <= "20191231" for r in rebuilt)
 
 
+def test_refresh_keeps_lines_of_other_dates_when_the_log_changes(spark, small_dir, tmp_path):
+    for name in ("behavior_log", "ip_locations", "product_catalog", "currency_rates"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    wh = Warehouse(spark, str(tmp_path))
+    before = [tuple(r) for r in wh.table("fact_sale").collect()]
+    december = pc.less(pq.read_table(tmp_path / "behavior_log.parquet")["time_stamp"], 1575158400)  # 2019-12-01
+    pq.write_table(pq.read_table(tmp_path / "behavior_log.parquet").filter(december), tmp_path / "behavior_log.parquet")
+    assert jobs.refresh_fact_sale_dates(spark, str(tmp_path), "2019-12-01", "2019-12-31").count() == 0
+    after = [tuple(r) for r in wh.store.read("transform", "fact_sale").collect()]
+    assert Counter(after) == Counter(row for row in before if not row[0].startswith("201912"))
+    rebuilt = Warehouse(spark, str(tmp_path)).table("fact_sale")
+    assert all(row.date_key < "20191201" for row in rebuilt.collect())
+
+
 def test_schema_check_names_table_and_column(spark, tmp_path):
     bad = tmp_path / "bad"
     bad.mkdir()

@@ -14,7 +14,7 @@ from cartstar import jobs
 
 def _copy_sources(src: str, dst) -> None:
     for name in ("behavior_log", "ip_locations", "product_catalog", "currency_rates"):
-        shutil.copy(f"{src}/{name}.parquet", dst / f"{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", dst / f"{name}.parquet")
 
 
 def _product_ids(folder: str) -> set[int]:
