@@ -37,7 +37,7 @@ def edited_map(loads: DataFrame, shards: int, previous: DataFrame | None = None,
     if previous is None:
         table = table.withColumn("old", F.lit(None).cast("int"))
     else:
-        old = previous.select("virtual_slot", F.when(F.col("shard") < shards, F.col("shard")).alias("old"))
+        old = previous.select("virtual_slot", F.when(F.col("shard") < shards, F.col("shard").cast("int")).alias("old"))
         table = table.join(old, "virtual_slot", "left")
     ordered = table.agg(
         F.sort_array(F.collect_list(F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "bytes", "rows", "old")))
