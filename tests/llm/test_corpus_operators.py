@@ -173,7 +173,8 @@ def test_shards_are_even_and_an_edited_map_moves_little(spark):
     assert len(shares) == 8 and shares.max() - shares.min() <= 0.01 * shares.mean()
     nine = sharding.edited_map(loads, 9, spark.createDataFrame(eight)).toPandas()
     both = eight.merge(nine, on="virtual_slot")
-    assert (both.shard_x != both.shard_y).mean() < 0.2
+    moved = both[both.shard_x != both.shard_y].bytes_x.sum() / both.bytes_x.sum()
+    assert 1 / 9 - 0.02 < moved < 1 / 9 + 0.03  # a ninth of the bytes has to move to the new shard
     placed = sharding.shard_records(rows, spark.createDataFrame(eight)).toPandas()
     assert all(sorted(part.slot) == list(range(len(part))) for _, part in placed.groupby("shard"))
 
