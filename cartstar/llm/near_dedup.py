@@ -153,41 +153,70 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-#: In bands shared by at most this many different sets, every pair that may still join two components is compared.
+#: In bands shared by at most this many different sets, pairs are compared one by one; larger ones in blocks.
 SMALL_BAND = 64
+#: About how many documents and shingles a block holds; two blocks are compared at a time.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 500_000
+
+
+def _shared_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many shingles every two sets have in common, as a product of 0/1 matrices of ``width`` shingles each."""
+    owner = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    counts = np.diag([len(one) for one in sets]).astype("i8")
+    apart = ~np.eye(len(sets), dtype=bool)
+    for start in range(0, int(common.sum()), width):
+        low, high = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((len(sets), width), "f4")
+        holds[owner[low:high], column[low:high] - start] = 1
+        counts += (holds @ holds.T).astype("i8") * apart
+    return counts
+
+
+def _joined_in_blocks(table: pa.Table) -> pa.Table:
+    """Compare all documents of the table with each other: (a, b) ties each to the smallest it can reach over links."""
+    table = table.sort_by("doc")
+    docs = table["doc"].to_numpy()
+    sets = [shingles(text.as_py()) for text in table["text"]]
+    sizes = np.array([len(one) for one in sets])
+    shared = _shared_counts(sets)
+    near = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
+    label = np.arange(len(docs))
+    while True:
+        lower = np.where(near, label, len(docs)).min(axis=1)
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    tied = label != np.arange(len(docs))
+    return pa.table({"a": docs[label[tied]], "b": docs[tied]})
 
 
-def _candidates(shared: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a, b) of different components to compare next.
+def _links_of_large_bands(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Ties (a, b) between the documents of large bands, from comparing all that share a band.
 
-    At first, every document of a band is compared with the band's smallest.
-    Then small bands are compared in full. A large band is a family of copies
-    that has mostly been joined by then; its documents are compared
-    with two others, drawn anew every turn.
+    Bands with the same smallest document hold much the same family and are
+    taken together. A family is dealt into blocks, and every two blocks meet in
+    one task, so rows grow with documents times blocks and not with pairs.
     """
-    if labels is None:
-        heads = shared.groupBy("band").agg(F.min("doc").alias("head"))
-        pairs = shared.join(heads, "band").where("doc != head")
-        return pairs.select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct()
-    placed = shared.join(labels, F.col("doc") == F.col("id"), "left").select(
-        "band", "doc", F.coalesce("label", "doc").alias("label"))
-    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                       F.count(F.lit(1)).alias("docs")).where("low != high")
-    open_rows = stored(placed.join(mixed.select("band", "docs"), "band"), "open-bands")
-    other = open_rows.select("band", F.col("doc").alias("other"), F.col("label").alias("other_label"))
-    draw = F.xxhash64("other", F.lit(turn))
-    drawn = (other.join(mixed.where(F.col("docs") > SMALL_BAND).select("band"), "band", "left_semi")
-             .groupBy("band", F.pmod(draw, F.lit(2)).alias("half"))
-             .agg(F.min(F.struct(draw.alias("order"), "other", "other_label")).alias("x"))
-             .select("band", "x.other", "x.other_label"))
-    pairs = open_rows.where(F.col("docs") > SMALL_BAND).join(drawn, "band").where("label != other_label")
-    if turn == 1:
-        small = open_rows.where(F.col("docs") <= SMALL_BAND)
-        pairs = pairs.unionByName(small.join(other, "band").where("doc < other AND label != other_label"))
-    return pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
-
-
-def near_duplicate_groups(docs: DataFrame, turns: int = 4) -> DataFrame:
+    heads = rows.groupBy("band").agg(F.min("doc").alias("family"))
+    members = stored(rows.join(heads, "band").select("family", "doc", "n_shingles").distinct(), "families")
+    blocks = members.groupBy("family").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    dealt = (members.join(blocks, "family")
+             .withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+             .withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("blocks = 1 OR block != beside")
+             .select("family", F.least("block", "beside").alias("one"), F.greatest("block", "beside").alias("other"), "doc"))
+    return (dealt.join(texts, F.col("doc") == F.col("doc_id")).select("family", "one", "other", "doc", "text")
+            .groupBy("family", "one", "other").applyInArrow(_joined_in_blocks, "a bigint, b bigint"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Group documents linked by near-equal texts.
 
     Takes doc_id and text; other columns are ignored. Two documents are linked
@@ -198,9 +227,9 @@ def near_duplicate_groups(docs: DataFrame, turns: int = 4) -> DataFrame:
     and are linked with nothing. An empty table gives an empty result.
 
     Documents with equal sets are merged first and take part as one, so
-    copies cost nothing further. Of the others only those that share a band
-    are compared, on their full sets, and only while in different components;
-    no group is ever expanded into all its pairs.
+    copies cost nothing further. The others are first compared with the
+    smallest document of each of their bands. Then, in every band that still
+    holds several components, all remaining pairs are compared on their full sets.
     """
     rows = stored(sketches(docs), "sketches")
     worded = rows.where("n_shingles > 0")
@@ -208,22 +237,33 @@ def near_duplicate_groups(docs: DataFrame, turns: int = 4) -> DataFrame:
     members = stored(worded.select("doc_id", "set_a", "set_b").join(sets, ["set_a", "set_b"]).select("doc_id", "first"),
                      "equal-sets")
     bands = (rows.join(members.where("doc_id = first"), "doc_id", "left_semi").distinct()
-             .select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band")))
+             .select(F.col("doc_id").alias("doc"), "n_shingles", F.explode("bands").alias("band")))
     common = bands.groupBy("band").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("band")
     shared = stored(bands.join(common, "band"), "shared-bands")
     texts = stored(docs.join(shared.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
                    .select("doc_id", "text"), "compared-texts")
 
-    links = labels = None
-    for turn in range(turns):
-        pairs = stored(_candidates(shared, labels, turn), "pairs")
+    def links_among(pairs: DataFrame) -> DataFrame:
         left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
         right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-        found = stored(pairs.join(right, "b").join(left, "a").where(linked("left", "right")).select("a", "b"), "links")
-        if turn and not found.limit(1).count():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
+        return stored(stored(pairs.distinct(), "pairs").join(right, "b").join(left, "a")
+                      .where(linked("left", "right")).select("a", "b"), "links")
+
+    heads = shared.groupBy("band").agg(F.min("doc").alias("a"))
+    links = links_among(shared.join(heads, "band").where("doc != a").select("a", F.col("doc").alias("b")))
+    labels = connected_components(links)
+
+    placed = shared.join(labels, F.col("doc") == F.col("id"), "left").select(
+        "band", "doc", "n_shingles", F.coalesce("label", "doc").alias("label"))
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                       F.count(F.lit(1)).alias("docs")).where("low != high")
+    unsettled = stored(placed.join(mixed.select("band", "docs"), "band"), "open-bands")
+    small = unsettled.where(F.col("docs") <= SMALL_BAND)
+    other = small.select("band", F.col("doc").alias("b"), F.col("label").alias("other_label"))
+    links = links.union(links_among(small.join(other, "band").where("doc < b AND label != other_label")
+                                    .select(F.col("doc").alias("a"), "b")))
+    links = links.union(stored(_links_of_large_bands(unsettled.where(F.col("docs") > SMALL_BAND), texts), "links"))
+    labels = connected_components(links)
     return (rows.select("doc_id", "n_shingles").join(members.distinct(), "doc_id", "left")
             .join(labels, F.col("first") == F.col("id"), "left")
             .withColumn("component_id", F.coalesce("label", "first", "doc_id"))

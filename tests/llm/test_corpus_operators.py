@@ -114,6 +114,15 @@ def test_near_duplicates(docs, texts):
     assert len(set(label.values())) < len(texts) - 5
 
 
+def test_near_duplicates_around_one_long_passage(spark):
+    # All share the passage (similarity 0.727); 2k and 2k + 1 also share six more words (0.776).
+    passage = sentence(5, 164)
+    rows = [(k, " ".join([passage, *(f"pair{k // 2}x{i}" for i in range(6)), *(f"own{k}x{i}" for i in range(24))]))
+            for k in range(1200)]
+    found = by_id(near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [k for k in range(1200) if found[k].component_id != k - k % 2] == []
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 60)] + [(100, 101)], "a bigint, b bigint")
     assert dict(near_dedup.connected_components(edges).collect()) == {k: 1 for k in range(1, 61)} | {100: 100, 101: 100}
