@@ -25,9 +25,9 @@ SYMBOLS = r"#*$%&|<>"
 
 #: Furthest a kept document may be from the nearest language in either histogram, from 0 to 1.
 MAX_DISTANCE = 0.25
-#: A histogram says little about a short text: characters and words needed to judge by it.
+#: A histogram says little about a very short text: characters and words needed to judge by it.
 MIN_CHARS = 200
-MIN_WORDS = 200
+MIN_WORDS = 50
 #: Words a language needs over all documents to serve as a reference.
 MIN_REFERENCE_WORDS = 1000
 
@@ -141,7 +141,7 @@ def judge(docs: DataFrame) -> DataFrame:
                 _shares(F.col("classes")), lambda reference: reference[0])))
             .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, nearest(
                 _shares(common), lambda reference: [reference[1][0] - sum(reference[1][1:]), *reference[1][1:]])))
-            .withColumn("base_failed", (F.col("n_words") < 50) | repeats)
+            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats)
             .withColumn("kept", ~F.col("base_failed")
                         & F.coalesce(F.col("class_distance") <= MAX_DISTANCE, F.lit(True))
                         & F.coalesce(F.col("word_distance") <= MAX_DISTANCE, F.lit(True)))

@@ -201,6 +201,23 @@ def test_quality_rules(docs, texts):
         assert not (failed and found[i].kept)
 
 
+def prose(seed: int, words: int, common: str) -> str:
+    """Made-up prose in which every third word is one of the common ones."""
+    random = np.random.default_rng(seed)
+    rare = sentence(seed, words).split()
+    return " ".join(random.choice(common.split()) if k % 3 == 0 else word for k, word in enumerate(rare))
+
+
+ENGLISH = "the of and to in is that for"
+
+
+def test_short_texts_are_judged_by_their_words(spark):
+    rows = [(k, prose(k, 210, ENGLISH), "en") for k in range(40)]
+    rows += [(100, prose(100, 60, ENGLISH), "en"), (101, sentence(101, 60), "en"), (102, sentence(102, 199), "en")]
+    found = by_id(quality_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")))
+    assert {i for i, row in found.items() if not row.kept} == {101, 102}
+
+
 def test_classifier_learns_and_scores_held_out_documents(spark):
     # Made-up junk: words followed by symbols.
     rows = [(k, sentence(k, 40) if k % 2 else sentence(k, 40).replace(" ", "### "), 300, k % 2) for k in range(300)]
