@@ -8,19 +8,14 @@ from every language is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartstar.llm.corpus import WORDS, stored, whole_text
+from cartstar.llm.corpus import SPACES, WORDS, stored, whole_text
 
-#: The commonest function words of the languages that have a reference.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in", "is", "that", "for"],
-    "de": ["der", "die", "und", "das", "den", "nicht", "von", "mit"],
-    "fr": ["de", "la", "le", "et", "les", "des", "que", "un"],
-    "es": ["de", "la", "que", "el", "en", "los", "se", "por"],
-}
-ALL_COMMON = sorted({word for words in COMMON_WORDS.values() for word in words})
+#: Each language is described by so many of its commonest words; a common word occurs so often at least.
+COMMON_WORDS = 8
+MIN_OCCURRENCES = 10
 SYMBOLS = r"#*$%&|<>"
 
 #: Furthest a kept document may be from the nearest language in either histogram, from 0 to 1.
@@ -55,13 +50,23 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
     return _let(F.sort_array(windows), flagged)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame) -> list[str]:
+    """The commonest words, of letters only, of every language over all its documents."""
+    words = (docs.where("lang IS NOT NULL").select("lang", F.explode(F.split(whole_text(), SPACES)).alias("word"))
+             .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+             .where((F.col("n") >= MIN_OCCURRENCES) & F.col("word").rlike(r"^[\p{L}\p{M}]+$")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    rows = words.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).select("word").distinct().collect()
+    return sorted(row["word"] for row in rows)
+
+
+def text_statistics(docs: DataFrame, common_words: list[str]) -> DataFrame:
     """doc_id, lang, the counts the rules use, and the two histograms of every document."""
     text = whole_text()
-    common = F.array(*map(F.lit, ALL_COMMON))
+    common = F.array(*map(F.lit, common_words)).cast("array<string>")
 
     def of_words(words: Column) -> Column:
-        hits = F.filter(words, lambda word: word.isin(ALL_COMMON))
+        hits = F.filter(words, lambda word: word.isin(common_words))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -102,16 +107,18 @@ def js_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
 
 
-def language_references(statistics: DataFrame) -> dict[str, tuple[list[int], list[int]]]:
-    """Both histograms summed over all documents of each language in ``COMMON_WORDS``: one short row each."""
+def language_references(statistics: DataFrame, n_common: int) -> dict[str, tuple[list[int], list[int]]]:
+    """Both histograms summed over all documents of each language with enough words: one short row each."""
     n_classes = 5
     sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(n_classes)]
-    sums += [F.sum(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(len(ALL_COMMON))]
-    rows = (statistics.where(F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang")
-            .agg(F.sum("n_words").alias("n_words"), *sums).orderBy("lang").collect())
-    return {row["lang"]: ([row[f"c{i}"] for i in range(n_classes)],
-                          [row["n_words"]] + [row[f"w{i}"] for i in range(len(ALL_COMMON))])
-            for row in rows if row["n_words"] >= MIN_REFERENCE_WORDS}
+    sums += [F.sum(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(n_common)]
+    rows = (statistics.where("lang IS NOT NULL").groupBy("lang").agg(F.sum("n_words").alias("n_words"), *sums)
+            .where(F.col("n_words") >= MIN_REFERENCE_WORDS).orderBy("lang").collect())
+    found = {}
+    for row in rows:
+        common = [row[f"w{i}"] for i in range(n_common)]
+        found[row["lang"]] = [row[f"c{i}"] for i in range(n_classes)], [row["n_words"] - sum(common), *common]
+    return found
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -122,25 +129,28 @@ def judge(docs: DataFrame) -> DataFrame:
     earlier one), n_repeat_words, base_failed, class_distance, word_distance
     and kept. ``base_failed``: under 50 words, or over half of the words in
     repeated windows of three. Others are dropped if they are too far from the
-    nearest language. A distance is NULL where the text is too short to
-    judge or no language has a reference, and then never drops a document.
-    The lang column only says which documents a reference is made of, so a
-    NULL or wrong lang does not harm a document. NULL texts count as empty.
+    nearest language. Every language with enough words over all documents has
+    a reference. A distance is NULL where the text is too short to judge or its
+    own language has no reference (as with a NULL lang), and then never drops a
+    document. A wrong lang does not harm a document, since all references are
+    tried. NULL texts count as empty.
     """
-    statistics = stored(text_statistics(docs), "text-statistics")
-    references = language_references(statistics)
+    words = common_words(docs)
+    statistics = stored(text_statistics(docs, words), "text-statistics")
+    references = language_references(statistics, len(words))
 
-    def nearest(histogram: Column, pick) -> Column:
-        distances = [js_distance(histogram, _shares(F.array(*map(F.lit, pick(reference))))) for reference in references.values()]
-        return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    def nearest(histogram: Column, which: int) -> Column:
+        if not references:
+            return F.lit(None).cast("double")
+        shares = F.array(*(F.array(*(F.lit(n / max(1, sum(pair[which]))) for n in pair[which])) for pair in references.values()))
+        distance = _let(_shares(histogram), lambda own: F.array_min(F.transform(shares, lambda usual: js_distance(own, usual))))
+        return F.when(F.col("lang").isin(list(references)), distance)
 
     common = F.concat(F.array(F.col("n_words") - F.aggregate("common", F.lit(0), lambda a, b: a + b)), F.col("common"))
     repeats = 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     return (statistics
-            .withColumn("class_distance", F.when(F.col("word_chars") >= MIN_CHARS, nearest(
-                _shares(F.col("classes")), lambda reference: reference[0])))
-            .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, nearest(
-                _shares(common), lambda reference: [reference[1][0] - sum(reference[1][1:]), *reference[1][1:]])))
+            .withColumn("class_distance", F.when(F.col("word_chars") >= MIN_CHARS, nearest(F.col("classes"), 0)))
+            .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS, nearest(common, 1)))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats)
             .withColumn("kept", ~F.col("base_failed")
                         & F.coalesce(F.col("class_distance") <= MAX_DISTANCE, F.lit(True))

@@ -218,6 +218,15 @@ def test_short_texts_are_judged_by_their_words(spark):
     assert {i for i, row in found.items() if not row.kept} == {101, 102}
 
 
+def test_every_language_has_its_own_reference(spark):
+    dutch = "het een van dat niet met voor zijn"
+    rows = [(k, prose(k, 210, ENGLISH), "en") for k in range(40)] + [(k, prose(k, 210, dutch), "nl") for k in range(40, 80)]
+    rows += [(100, sentence(100, 210), "rare"), (101, sentence(101, 210), None), (102, sentence(102, 210), "nl")]
+    found = by_id(quality_rules.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")))
+    assert {i for i, row in found.items() if not row.kept} == {102}
+    assert {i for i, row in found.items() if row.word_distance is None} == {100, 101}
+
+
 def test_classifier_learns_and_scores_held_out_documents(spark):
     # Made-up junk: words followed by symbols.
     rows = [(k, sentence(k, 40) if k % 2 else sentence(k, 40).replace(" ", "### "), 300, k % 2) for k in range(300)]
