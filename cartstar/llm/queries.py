@@ -7,20 +7,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstar.llm import (
     byte_bpe,
     exact_dedup,
+    license_scan,
     line_dedup,
     lm_scoring,
     mixing,
     near_dedup,
     quality_classifier,
     quality_rules,
+    repeated_runs,
     sharding,
     token_files,
+    whitening,
 )
 from cartstar.llm.corpus import documents, scratch_folder, stored, whole_text
 
@@ -101,3 +104,42 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well a network trained on all documents predicts the words of each."""
     return lm_scoring.score_documents(documents(spark, source_dir))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the longest one, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", repeated_runs.scan_runs(F.col("text")).alias("scan")).select(
+        "doc_id", "scan.runs", "scan.collapsed", repeated_runs.longest_run(F.col("scan.runs")).alias("longest"))
+    lines = F.transform("runs", lambda run: F.concat(
+        run["start"].cast("string"), F.lit(","), run["length"].cast("string"), F.lit(","), run["period"].cast("string"),
+        F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(F.lit(1000) * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def licensed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that every document names or grants, and where its licence phrases stand."""
+    found = license_scan.find_notices(documents(spark, source_dir))
+    starts, named, granted = F.col("phrases.start"), F.col("phrases.label"), F.col("notices.label")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(named).alias("base_labels"),
+        joined(F.concat(named, granted)).alias("labels"),
+        F.coalesce(F.array_max(F.concat("phrases.containment", "notices.containment")), F.lit(0.0)).alias("score"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first four whitened components of every complete embedding, one row for each."""
+    scaled = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256).cast("long"))
+    complete = F.forall("embedding", lambda entry: F.coalesce(F.abs(entry) < float("inf"), F.lit(False)))
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").where(complete).select("vec_id", scaled.alias("x"))
+    found = whitening.whiten(vectors)
+    return found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained",
+        "identity_error")
