@@ -130,8 +130,8 @@ def squared_deviation(vectors: np.ndarray, count: int, sums: np.ndarray) -> pa.A
 def whiten(rows: DataFrame, components: int = 4, weigh_copies: bool = False) -> DataFrame:
     """Project vectors on their principal components, scaled to variance one.
 
-    Takes vec_id and x, an array of integers (fixed-point numbers) without NULLs. Returns every row with
-    n (weight of the fit), deviation, ``whitened`` (one value for each component, by falling eigenvalue),
+    Takes vec_id and x, an array of integers (fixed-point numbers) without NULLs; other columns are ignored.
+    Returns vec_id of every row with n (weight of the fit), deviation, ``whitened`` (one value for each component, by falling eigenvalue),
     ``explained`` (each one's share of the variance) and identity_error (how far the covariance of the whitened
     vectors is from the identity).
 
@@ -139,6 +139,7 @@ def whiten(rows: DataFrame, components: int = 4, weigh_copies: bool = False) ->
     different lengths are distinct; shorter ones count as ending in zeros. Directions without variance can't be
     scaled and are left out, so fewer components than asked for may remain. An empty table gives an empty result.
     """
+    rows = rows.select("vec_id", "x")
     weight = F.count(F.lit(1)) if weigh_copies else F.lit(1).cast("long")
     distinct = stored(rows.groupBy("x").agg(F.count(F.lit(1)).alias("copies"), weight.alias("weight")), "distinct-vectors")
     fit = moments(distinct)
@@ -165,7 +166,7 @@ def whiten(rows: DataFrame, components: int = 4, weigh_copies: bool = False) ->
     spread = moments(done.select(F.col("whitened").alias("x"), "weight")).covariance
     error = float(np.abs(spread - np.eye(len(spread))).max(initial=0.0))
     return _join_back(rows, done).select(
-        *(column for column in rows.columns if column != "x"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+        "vec_id", F.lit(count).cast("long").alias("n"), "deviation", "whitened",
         F.lit(explained).cast("array<double>").alias("explained"), F.lit(error).alias("identity_error"))
 
 
