@@ -11,6 +11,8 @@ once, so time is linear in the length of a match.
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 from functools import cache
 
 import ahocorasick
@@ -35,25 +37,56 @@ def read_ranks(path: str) -> bytes:
 
 
 class Memo(dict):
-    """Matches of the split pattern to their ids, as little-endian 32-bit integers.
+    """Pieces of text to their ids, as little-endian 32-bit integers.
 
-    Words repeat, so most matches have been seen before. Starts afresh when it
-    holds ``limit`` matches; very long ones aren't kept. So memory stays bounded.
+    Words repeat, so most pieces have been seen before. When it holds ``limit``
+    pieces, only those met again afterwards are kept; very long ones never are. So memory stays bounded.
     """
 
-    def __init__(self, encode, limit: int = 500_000, longest: int = 200):
+    def __init__(self, encode, limit: int = 300_000, longest: int = 200):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
+        self.older: dict[str, bytes] = {}
 
-    def __missing__(self, match: str) -> bytes:
-        ids = np.array(self.encode(match), "<i4").tobytes()
-        if len(match) <= self.longest:
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(piece) <= self.longest:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
-            self[match] = ids
+            self[piece] = ids
         return ids
 
 
+class PieceEncoder:
+    """Encodes texts piece by piece, given a function that encodes one match of the split pattern.
+
+    Matches are independent of each other, and none reaches over a space that stands between other
+    characters than white space. So a text is cut at its spaces, and each piece is looked up with the
+    space before it; only new pieces are split into matches. Where a space follows white space and
+    more comes after it, the cut would be wrong; such texts are split as a whole.
+    """
+
+    WRONG_CUT = re.compile(r"\s (?:\s|\Z)")
+
+    def __init__(self, encode_match):
+        self.split = regex.compile(SPLIT_PATTERN)
+        self.matches = Memo(lambda match: array("i", encode_match(match)).tobytes())
+        self.pieces = Memo(lambda piece: self._encode_matches(" " + piece))
+
+    def _encode_matches(self, text: str) -> bytes:
+        return b"".join(map(self.matches.__getitem__, self.split.findall(text)))
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian 32-bit integers."""
+        if self.WRONG_CUT.search(text):
+            return self._encode_matches(text)
+        first, *others = text.split(" ")
+        return self._encode_matches(first) + b"".join(map(self.pieces.__getitem__, others))
+
+
 class BytePairEncoding:
     """Encoder and decoder for one vocabulary; ids are the ranks of the merges."""
 
@@ -65,12 +98,12 @@ class BytePairEncoding:
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self.automaton.make_automaton()
-        self.split = regex.compile(SPLIT_PATTERN)
         self.halves = cache(self._halves)
         self.edges = cache(self._edges)
         self.shorter = cache(self._shorter)
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.memo = Memo(lambda match: self.encode_match(match.encode()))
+        self.pieces = PieceEncoder(lambda match: self.encode_match(match.encode()))
+        self.by_rank = pa.array([self.tokens.get(rank, b"") for rank in range(max(self.tokens, default=-1) + 1)], pa.binary())
 
     def _halves(self, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge made this one; None for a single byte."""
@@ -148,11 +181,25 @@ class BytePairEncoding:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.memo.__getitem__, self.split.findall(text))), "<i4")
+        return np.frombuffer(self.pieces.encode(text), "<i4")
+
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of every text; NULL gives none."""
+        rows = [self.pieces.encode(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, rows)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(rows), "<i4"))
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode_column(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that every list of ids stands for; NULL stays NULL.
+
+        All ids are looked up at once; the bytes of one list lie next to each other.
+        """
+        spoken = self.by_rank.take(ids.flatten())
+        token_ends = np.frombuffer(spoken.buffers()[1], "<i4", len(spoken) + 1) if len(spoken) else np.zeros(1, "<i4")
+        ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())]).astype("i8")
+        present = ids.is_valid().buffers()[1] if ids.null_count else None
+        return pa.Array.from_buffers(pa.binary(), len(ids), [
+            present, pa.py_buffer(token_ends[ends].tobytes()), spoken.buffers()[2] or pa.py_buffer(b"")])
 
 
 @cache
@@ -170,10 +217,7 @@ def encoder(spark: SparkSession, path: str):
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks.value)
-        rows = [encoding.encode(text or "") for text in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, rows)], dtype="int32")
-        return pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.array([], "int32"))
+        return _encoding(ranks.value).encode_column(texts)
 
     return lambda text: encode(text)
 
@@ -184,12 +228,28 @@ def decoder(spark: SparkSession, path: str):
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        encoding = _encoding(ranks.value)
-        return pa.array([None if not row.is_valid else encoding.decode(row.values.to_pylist()) for row in ids], pa.binary())
+        return _encoding(ranks.value).decode_column(ids)
 
     return lambda ids: decode(ids)
 
 
+def round_trip(spark: SparkSession, path: str):
+    """A function from a text column to a struct of its ``ids`` and of the bytes ``decoded`` from them.
+
+    Encoder and decoder applied one after the other would encode every text twice, since Spark
+    runs both in one pass over the rows and evaluates the encoder for each.
+    """
+    ranks = spark.sparkContext.broadcast(read_ranks(path))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def convert(texts: pa.Array) -> pa.Array:
+        encoding = _encoding(ranks.value)
+        ids = encoding.encode_column(texts)
+        return pa.StructArray.from_arrays([ids, encoding.decode_column(ids)], ["ids", "decoded"])
+
+    return lambda text: convert(text)
+
+
 def joined_ids(ids: Column) -> Column:
     """Decimal ids with one space between them."""
     return F.array_join(ids.cast("array<string>"), " ")

@@ -17,7 +17,7 @@ from cartstar.llm.corpus import WORDS, stored, whole_text
 
 #: Pareto ranks are counted in this many bins to find where a source's target is met.
 RANK_BINS = 1 << 16
-#: Documents after that point that may still fill what is left of the target.
+#: At least so many later documents are tried for what is then left of the target.
 FILLERS = 1000
 
 
@@ -71,7 +71,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, tilt:
                 seed: int = 20) -> DataFrame:
     """How often the mix takes each document.
 
-    Takes doc_id, text and source; other columns are ignored. Returns doc_id,
+    Takes doc_id (without NULLs), text and source; other columns are ignored. Returns doc_id,
     source, size, source_size, target, copies (0 to ``max_repeats``) and taken
     (copies times size). The words taken of a source come within about one
     short document of its target. The same input and seed give the same mix.
@@ -83,8 +83,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, tilt:
     empty result.
 
     Only per-source sums over rank bins are brought together; rows of one
-    source, however many, are never in one task, except the ``FILLERS``
-    around the point where the target is met.
+    source, however many, are never in one task, except those that are tried
+    for the gap left where the target is met. Each has a word at least, so they
+    are no more than one rank bin or one long document has words.
     """
     size = F.col("size").cast("double")
     sizes = stored(document_sizes(docs).withColumn("favour", size / (size + 500)), "sizes")
@@ -105,23 +106,28 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, tilt:
         .select("doc_id", "source", "size", "source_size", "target", "copies", "rank", "bin"), "ranks")
     bins = ranked.groupBy("source", "bin").agg(
         F.max("target").alias("target"), F.sum(F.col("size") * F.col("copies")).alias("certain"),
-        F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
+        F.sum("size").alias("words"))
     whole, upto = Window.partitionBy("source"), Window.partitionBy("source").orderBy("bin")
     drawn = F.col("bin").isNotNull()
     bins = (bins.withColumn("open", F.col("target") - F.sum("certain").over(whole)).where(drawn)
-            .withColumn("reached", F.sum("words").over(upto)).withColumn("seen", F.sum("rows").over(upto))
+            .withColumn("reached", F.sum("words").over(upto))
             .withColumn("inside", F.col("reached") <= F.col("open")))
-    done = F.max(F.when(F.col("inside"), F.col("seen"))).over(whole)
     met = F.max(F.when(F.col("inside"), F.col("reached"))).over(whole)
-    cuts = (bins.withColumn("left", F.col("open") - F.coalesce(met, F.lit(0)))
-            .withColumn("after", F.col("seen") - F.col("rows") - F.coalesce(done, F.lit(0)))
-            .groupBy("source").agg(
-                F.max("left").alias("left"), F.max(F.when(F.col("inside"), F.col("bin"))).alias("last_inside"),
-                F.max(F.when(~F.col("inside") & (F.col("after") < FILLERS), F.col("bin"))).alias("last_filler"))
-            .withColumnRenamed("source", "named"))
-    cut = ranked.join(cuts, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
-    cut = cut.withColumn("step", F.when(F.col("bin") <= F.coalesce("last_inside", F.lit(-1)), "inside")
-                         .when(F.col("bin") <= F.coalesce("last_filler", F.lit(-1)), "filler").otherwise("outside"))
+    cuts = (bins.withColumn("left", F.col("open") - F.coalesce(met, F.lit(0))).groupBy("source").agg(
+        F.max("left").alias("left"), F.max(F.when(F.col("inside"), F.col("bin"))).alias("last_inside"))
+        .withColumnRenamed("source", "named"))
+    cut = ranked.join(cuts, F.col("source").eqNullSafe(F.col("named")), "left").drop("named").withColumn(
+        "inside", F.col("bin") <= F.coalesce("last_inside", F.lit(-1)))
+    # Later documents no longer than what is left are tried in rank order, until they hold more than that.
+    fitting = cut.where("NOT inside AND size <= left").groupBy("source", "bin").agg(
+        F.max("left").alias("left"), F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
+    before = upto.rowsBetween(Window.unboundedPreceding, -1)
+    fillers = (fitting.withColumn("words_before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+               .withColumn("rows_before", F.coalesce(F.sum("rows").over(before), F.lit(0)))
+               .where((F.col("words_before") < F.col("left")) | (F.col("rows_before") < FILLERS))
+               .groupBy("source").agg(F.max("bin").alias("last_filler")).withColumnRenamed("source", "named"))
+    cut = cut.join(fillers, F.col("source").eqNullSafe(F.col("named")), "left").drop("named").withColumn(
+        "step", F.when(F.col("inside"), "inside").when(F.expr("size <= left AND bin <= last_filler"), "filler").otherwise("outside"))
     columns = ["doc_id", "source", "size", "source_size", "target", "copies"]
     settled = cut.where("step != 'filler'").withColumn(
         "copies", F.col("copies") + (F.col("step") == "inside").cast("int")).select(columns)

@@ -134,7 +134,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                                            pa.array([values.tobytes() for _, values in found], pa.binary())],
                                           ["places", "values"])
 
-    rows = sorted(docs.join(F.broadcast(chosen), "doc_id").select(
+    rows = sorted(docs.select("doc_id", "text", "n_chars").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", extract("text", F.col("n_chars").cast("long")).alias("x")).collect(),
         key=lambda row: (row["doc_id"], row["quality"]))
     return FactorisationMachine.fit(
@@ -143,7 +143,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """Add score (0 to 1, higher is better) and predicted (1 if score >= 0.5).
+    """Add score (0 to 1, higher is better) and predicted (1 if score >= 0.5), in place of columns so named.
 
     Uses text and n_chars only. NULL and empty texts are scored by their
     structure; a NULL n_chars counts as 0. An empty table gives an empty result.

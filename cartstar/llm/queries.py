@@ -73,19 +73,18 @@ def tokenizer_file(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Byte-level BPE ids of every text, decoded again; both as digests."""
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
-    encode, decode = byte_bpe.encoder(spark, path), byte_bpe.decoder(spark, path)
-    ids = documents(spark, source_dir).select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(byte_bpe.joined_ids(F.col("ids")), 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    convert = byte_bpe.round_trip(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
+    found = documents(spark, source_dir).select("doc_id", convert(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(byte_bpe.joined_ids(F.col("ids")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document lies in the token files, with a checksum of the ids read back."""
-    found = token_files.token_files(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"))
-    return found.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"),
-                        F.crc32(token_files.id_bytes(F.col("ids"))).alias("ids_crc32"))
+    found = token_files.token_files(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), as_bytes=True)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.crc32("ids").alias("ids_crc32"))
 
 
 def scored_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Steps of the corpus pipeline.
 
 Each takes (spark, docs, source_dir) and returns documents with the columns of
-the ``documents`` table; the last one returns token ids.
+the ``documents`` table, extra ones included; the last one returns token ids.
+Ids must be unique and not NULL: rows are told apart by them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Drop the documents that the quality classifier rejects; it learns from the ``labels`` table."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     model = quality_classifier.fit_classifier(docs, labels)
-    return quality_classifier.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    whole = docs.select("text", "n_chars", F.struct("*").alias("document"))  # extra columns may have any name
+    return quality_classifier.score_quality(whole, model).where("predicted = 1").select("document.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -35,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
     """Repeat or leave out documents so that sources have their target weights; a copy is a row."""
     copies = (mixing.mix_sources(docs, mixing.cyclic_weights(docs)).where("copies > 0")
               .groupBy("doc_id").agg(F.max("copies").alias("copies")))
-    return (docs.join(copies, "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    return (docs.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

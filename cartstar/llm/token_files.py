@@ -16,12 +16,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartstar.llm.byte_bpe import SPLIT_PATTERN, Memo
+from cartstar.llm.byte_bpe import PieceEncoder
 from cartstar.llm.corpus import scratch_folder
 
 MAGIC = b"DAC1"
@@ -96,32 +95,19 @@ class PackedIds:
         return ids
 
 
-class LibraryEncoder:
+class LibraryEncoder(PieceEncoder):
     """Encodes texts with a tokenizer file of the tokenizers library.
 
-    Its byte-level pre-tokenizer never merges across matches of the split
-    pattern, so the library is given each new match once, in batches.
-    Special tokens' strings in a text are ordinary text.
+    The file must describe a byte-level BPE that splits texts by ``byte_bpe.SPLIT_PATTERN``. The library
+    is given new matches only. Special tokens' strings in a text are ordinary text.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.split = regex.compile(SPLIT_PATTERN)
-        self.memo = Memo(lambda match: self.tokenizer.encode(match, add_special_tokens=False).ids)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers."""
-        matches = self.split.findall(text)
-        new = [match for match in set(matches) if match not in self.memo and len(match) <= self.memo.longest]
-        if len(self.memo) + len(new) > self.memo.limit:
-            self.memo.clear()
-            new = [match for match in set(matches) if len(match) <= self.memo.longest]
-        for match, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.memo[match] = np.array(encoded.ids, "<i4").tobytes()
-        return b"".join(map(self.memo.__getitem__, matches))
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        super().__init__(lambda match: tokenizer.encode(match, add_special_tokens=False).ids)
 
 
 @cache
@@ -130,7 +116,7 @@ def _library_encoder(definition: str) -> LibraryEncoder:
     return LibraryEncoder(definition)
 
 
-SEGMENTS = "part int, segment int, doc_ids array<bigint>, ends array<int>, n_ids bigint, codes binary"
+SEGMENTS = "part int, segment int, before bigint, doc_ids array<bigint>, ends array<int>, n_ids bigint, codes binary"
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> None:
@@ -139,22 +125,22 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     Takes doc_id and text; a NULL text counts as empty. Every document ends in
     ``end_id``. Documents are range-partitioned by id and sorted, so the files
     follow each other in order. A file holds segments of about a million ids:
-    the documents' ids, where each ends, and the codes. Spark's writer stores
+    how many come before it in the file, the documents' ids, where each ends, and the codes. Spark's writer stores
     them, so a task that is repeated leaves no half-written file.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = _library_encoder(definition.value), TaskContext.get().partitionId(), 0
+        encoder, part, number, before = _library_encoder(definition.value), TaskContext.get().partitionId(), 0, 0
         ending, ids, ends, codes, total = struct.pack("<i", end_id), [], [], [], 0
 
         def segment() -> pa.RecordBatch:
             packed = pack(np.frombuffer(b"".join(codes), "<u4"))
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], "int32"), pa.array([number], "int32"), pa.array([ids], pa.list_(pa.int64())),
-                 pa.array([ends], pa.list_(pa.int32())), pa.array([total], "int64"), pa.array([packed], "binary")],
-                ["part", "segment", "doc_ids", "ends", "n_ids", "codes"])
+                [pa.array([part], "int32"), pa.array([number], "int32"), pa.array([before], "int64"),
+                 pa.array([ids], pa.list_(pa.int64())), pa.array([ends], pa.list_(pa.int32())), pa.array([total], "int64"), pa.array([packed], "binary")],
+                ["part", "segment", "before", "doc_ids", "ends", "n_ids", "codes"])
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -164,7 +150,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 ends.append(total)
                 if total >= SEGMENT_IDS:
                     yield segment()
-                    number, ids, ends, codes, total = number + 1, [], [], [], 0
+                    number, before, ids, ends, codes, total = number + 1, before + total, [], [], [], 0
         if ids:
             yield segment()
 
@@ -172,47 +158,40 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
      .mapInArrow(segments, SEGMENTS).write.parquet(folder))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of the files: doc_id, start (ids of all documents before it) and ids."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Every document of the files: doc_id, start (ids of all documents before it) and ids.
+
+    With ``as_bytes`` the ids are little-endian 32-bit integers in one binary value.
+    """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                packed, ends = PackedIds(row["codes"]), row["ends"]
-                starts = [0, *ends[:-1]]
-                for at in range(0, len(ends), 1000):
-                    few = slice(at, at + 1000)
-                    runs = [packed.run(a, b).astype("<i4") for a, b in zip(starts[few], ends[few], strict=True)]
-                    offsets = np.cumsum([0, *map(len, runs)], dtype="int32")
-                    n = len(runs)
+                ids = PackedIds(row["codes"]).run(0, row["n_ids"])
+                ends = np.array([0, *row["ends"]], "i4")
+                for at in range(0, len(ends) - 1, 10_000):
+                    cuts = ends[at:at + 10_001]
+                    few, offsets = ids[cuts[0]:cuts[-1]], cuts - cuts[0]
+                    n = len(offsets) - 1
+                    values = pa.Array.from_buffers(pa.binary(), n, [None, *map(pa.py_buffer, (4 * offsets, few))]) \
+                        if as_bytes else pa.ListArray.from_arrays(offsets, few.astype("i4"))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["part"]] * n, "int32"), pa.array([row["segment"]] * n, "int32"),
-                         pa.array(row["doc_ids"][few], "int64"), pa.array(starts[few], "int64"),
-                         pa.ListArray.from_arrays(offsets, np.concatenate(runs))],
-                        ["part", "segment", "doc_id", "inside", "ids"])
+                        [pa.array([row["part"]] * n, "int32"), pa.array(row["doc_ids"][at:at + n], "int64"),
+                         pa.array(row["before"] + cuts[:-1].astype("i8")), values], ["part", "doc_id", "inside", "ids"])
 
     files = spark.read.schema(SEGMENTS).parquet(folder)
-    sizes = files.select("part", "segment", "n_ids")
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("total"))  # one row per file
-    before_part = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before_segment = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (sizes.withColumn("earlier", F.coalesce(F.sum("n_ids").over(before_segment), F.lit(0)))
-             .join(parts.select("part", F.coalesce(F.sum("total").over(before_part), F.lit(0)).alias("first")), "part")
-             .select("part", "segment", (F.col("first") + F.col("earlier")).alias("base")))
-    found = files.mapInArrow(documents, "part int, segment int, doc_id bigint, inside bigint, ids array<int>")
-    return found.join(bases, ["part", "segment"]).select("doc_id", (F.col("base") + F.col("inside")).alias("start"), "ids")
-
-
-def id_bytes(ids):
-    """A column of ids as their little-endian 32-bit integers."""
-    @F.arrow_udf("binary")
-    def to_bytes(rows: pa.Array) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in rows], pa.binary())
-    return to_bytes(ids)
-
-
-def token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
+    # One row per file: few enough to sort in one task and to send to all.
+    parts = files.groupBy("part").agg(F.sum("n_ids").alias("total")).select(
+        "part", F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("first"))
+    kind = "binary" if as_bytes else "array<int>"
+    found = files.select("part", "before", "doc_ids", "ends", "n_ids", "codes").mapInArrow(
+        documents, f"part int, doc_id bigint, inside bigint, ids {kind}")
+    return found.join(F.broadcast(parts), "part").select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "ids")
+
+
+def token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2, as_bytes: bool = False) -> DataFrame:
     """Write the token files of a table into a new shared folder and read them back."""
     spark = docs.sparkSession
     folder = scratch_folder(spark, "token-files")
     write_token_files(docs, tokenizer_path, folder, end_id)
-    return read_token_files(spark, folder)
+    return read_token_files(spark, folder, as_bytes)

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cartstar.llm import (
     byte_bpe,
     exact_dedup,
@@ -24,6 +25,7 @@ from cartstar.llm import (
     sharding,
     token_files,
 )
+from cartstar.llm.corpus import documents, stored
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, shard int, band string, kept string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,6 +142,24 @@ def test_byte_bpe_equals_the_library_and_round_trips(spark, docs, texts, vocabul
         assert bytes(found[i].raw) == (text or "").encode()
 
 
+def test_odd_white_space_is_split_as_the_libraries_do(vocabulary):
+    import random
+
+    import tiktoken
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        own, by_library = byte_bpe.BytePairEncoding(byte_bpe.read_ranks(vocabulary)), token_files.LibraryEncoder(file.read())
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    ranked = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=own.ranks, special_tokens={})
+    tokenizer, draw = Tokenizer.from_file(path), random.Random(8)
+    parts = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "a", "Ba", "7", "'s", "!", "é", "漢"]
+    for _ in range(4000):
+        text = "".join(draw.choices(parts, k=draw.randrange(12)))
+        assert own.encode(text).tolist() == ranked.encode_ordinary(text)
+        assert np.frombuffer(by_library.encode(text), "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ids_give_every_token_and_run():
     random = np.random.default_rng(4)
     for size in (0, 1, 8, 513, 4000):
@@ -173,6 +193,41 @@ def test_mix_meets_its_targets(spark):
     assert (abs(sums.taken - sums.target) <= 2).all()
 
 
+def test_mix_fills_the_gap_before_a_very_long_text(spark):
+    rows = [(k, "w " * (1 + k % 40), "a") for k in range(6000)] + [(k, "w " * 60_000, "a") for k in range(6000, 6002)]
+    rows += [(k, "w " * 100, "b") for k in range(7000, 7900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for seed in range(3):
+        found = mixing.mix_sources(docs, mixing.cyclic_weights(docs), seed=seed).toPandas()
+        sums = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+        assert (abs(sums.taken - sums.target) <= 50).all(), sums
+
+
+def test_pipeline_keeps_extra_columns(spark, tmp_path, vocabulary):
+    names = ["quality", "score", "predicted", "copy", "copies", "document", "size", "label", "kept"]
+    texts = [prose_of(k) if k % 3 else "| # | $ $ | * " * (20 + k) for k in range(90)]
+    rows = [(k, text, "en", "ab"[k % 2], len(text or ""), *[k] * len(names)) for k, text in enumerate([*texts, texts[1], None])]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, "
+                          + ", ".join(f"{name} int" for name in names)).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(90)], "doc_id bigint, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    docs, columns = documents(spark, str(tmp_path)), None
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)), "test")
+        assert columns in (None, docs.columns)
+        columns = docs.columns
+        assert docs.where(" OR ".join(f"{name} != doc_id" for name in names)).count() == 0
+        assert docs.count() > 20
+    ids = {row.doc_id for row in docs.select("doc_id").collect()}
+    assert 90 not in ids and all(k % 3 for k in ids if k < 90)  # neither copies nor junk
+    assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == ids
+
+
+def prose_of(seed: int) -> str:
+    """Made-up sentences."""
+    return f"{sentence(1000 + seed, 12).capitalize()}. {sentence(2000 + seed, 90)}."
+
+
 def test_shards_are_even_and_an_edited_map_moves_little(spark):
     rows = spark.range(20_000).selectExpr("id AS doc_id", "1 + id % 97 AS size").withColumn(
         "virtual_slot", sharding.virtual_slot("doc_id"))
