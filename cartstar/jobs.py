@@ -581,3 +581,75 @@ def session_entry_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     from cartstar.plans import sessions as session_plans
     return session_plans.session_entry_conversion(
         Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]))
+
+
+# ------------------------------------------------------------ orders and prices
+
+
+ORDER_COLUMNS = ["event_id", "time_stamp", "ip", "collection", "cart_products.price", "cart_products.amount",
+                 "cart_products.currency"]
+
+
+def last_touch_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue by what last led the buyer to a product."""
+    from cartstar.plans import orders
+    wh = Warehouse(spark, source_dir)
+    return orders.last_touch_revenue(wh.events(ORDER_COLUMNS), wh.rates(), wh.rates_rows)
+
+
+def open_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visitor's latest cart that was never bought, with its dollar value."""
+    from cartstar.plans import orders
+    wh = Warehouse(spark, source_dir)
+    return orders.open_carts(wh.events(ORDER_COLUMNS), wh.rates(), wh.rates_rows)
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue stage by stage, from ordered items to the four reports."""
+    from cartstar.plans import orders
+    from cartstar.warehouse import REPORT_TABLES
+    wh = Warehouse(spark, source_dir)
+    events = wh.events([*ORDER_COLUMNS, "cart_products.product_id", "cart_products.option"])
+    return orders.revenue_bridge(events, wh.rates(), wh.table("fact_sale"),
+                                 {name: wh.table(name) for name in REPORT_TABLES}, wh.rates_rows)
+
+
+def product_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price history of every product and currency, as periods of constant price."""
+    from cartstar.plans import prices
+    return prices.product_price_periods(Warehouse(spark, source_dir).events(
+        ["time_stamp", "cart_products.product_id", "cart_products.price", "cart_products.currency"]))
+
+
+def preview_rate_file(spark: SparkSession, source_dir: str, csv_path: str) -> DataFrame:
+    """Check a new exchange-rate file and show how revenue per currency would change with it."""
+    from cartstar.plans import prices
+    from cartstar.plans.seeds import check_rates
+    from cartstar.sources.readers import read_lookup_csv
+    from cartstar.sources.schemas import CURRENCY_RATES
+    rates = read_lookup_csv(spark, csv_path, CURRENCY_RATES)
+    return prices.restated_revenue(Warehouse(spark, source_dir).table("fact_sale"), rates, check_rates(rates))
+
+
+def shareable_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a copy of the log for outside analysts, without addresses and engraving texts.
+
+    Pseudonyms depend on the secret in ``cartstar.pseudonym.secret``. Without that setting each run draws its
+    own, so pseudonyms of different runs can't be matched.
+    """
+    import secrets
+
+    from cartstar.plans import sharing
+    wh = Warehouse(spark, source_dir)
+    secret = spark.conf.get("cartstar.pseudonym.secret", None) or secrets.token_hex(32)
+    return wh.store.replace(sharing.shareable_log(wh.events(), secret.encode()), "shared", "event_log")
+
+
+def session_entry_category_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase rate of sessions by the product category that opened them."""
+    from cartstar.plans import sessions as session_plans
+    from cartstar.sources.readers import source_path
+    categories = spark.read.schema("product_id bigint, category string").parquet(
+        source_path(source_dir, "product_categories"))
+    return session_plans.session_entry_category_conversion(
+        Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]), categories)

@@ -464,24 +464,8 @@ def large_orders(checkouts: DataFrame, rates: DataFrame, threshold: float = 5000
     ``threshold``. Every item counts, with or without options; an item's
     dollar value is NULL when its price, amount or rate is missing, and the
     order value sums the others."""
-    from cartstar.functions.money import line_total
-    from cartstar.functions.prices import parse_price
-    orders = one_row_per_event(checkouts.where(F.col("collection") == CHECKOUT))
-    items = orders.select("event_id", "time_stamp", "ip", F.explode("cart_products").alias("item")).select(
-        "event_id", "time_stamp", "ip",
-        parse_price(F.col("item.price")).alias("price"),
-        F.col("item.amount").alias("amount"), F.col("item.currency").alias("currency"))
-    codes = rates.select("currency_code", "exchange_rate_to_usd")
-    priced = left_lookup(items, codes, items["currency"] == codes["currency_code"], known_rows=rates_rows)
-    rate = F.when(F.col("currency").isNull() | (F.col("currency") == ""),
-                  F.lit(1).cast("decimal(14,11)")).otherwise(F.col("exchange_rate_to_usd"))
-    valued = priced.select("event_id", "time_stamp", "ip",
-                           line_total(F.col("price"), F.col("amount"), rate).alias("item_usd"))
-    per_order = valued.groupBy("event_id", "time_stamp", "ip").agg(
-        F.count(F.lit(1)).cast("int").alias("items"),
-        F.count("item_usd").cast("int").alias("priced_items"),
-        exact_sum(F.col("item_usd")).alias("order_usd"))
-    return per_order.where(F.col("order_usd") >= threshold) \
+    from cartstar.plans.orders import order_values
+    return order_values(checkouts, rates, rates_rows).where(F.col("order_usd") >= threshold) \
         .select("event_id", "time_stamp", "ip", "items", "priced_items", "order_usd")
 
 

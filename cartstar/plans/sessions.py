@@ -65,13 +65,27 @@ def first_events(tagged: DataFrame, n: int = 3) -> DataFrame:
     return joined.where(step <= n).select(*tagged.columns, step.alias("step"))
 
 
+def _conversion_by_entry(tagged: DataFrame, opened: DataFrame, entry: str, purchases: str) -> DataFrame:
+    bought = tagged.groupBy("ip", "session_start").agg(F.max(F.col("collection") == CHECKOUT).alias("purchased"))
+    return opened.join(bought, ["ip", "session_start"]).groupBy(entry).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("purchased").alias(purchases)) \
+        .withColumn("conversion", F.col(purchases) / F.col("sessions"))
+
+
 def session_entry_conversion(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Sessions, purchasing sessions and their share, by the event type that
     opened the session (first event by time, then event id)."""
     tagged = sessionize(events, gap_s)
     opened = first_events(tagged, 1).select("ip", "session_start", F.col("collection").alias("entry_collection"))
-    bought = tagged.groupBy("ip", "session_start").agg(F.max(F.col("collection") == CHECKOUT).alias("purchased"))
-    joined = opened.join(bought, ["ip", "session_start"])
-    return joined.groupBy("entry_collection").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if("purchased").alias("purchasing_sessions")) \
-        .withColumn("conversion", F.col("purchasing_sessions") / F.col("sessions"))
+    return _conversion_by_entry(tagged, opened, "entry_collection", "purchasing_sessions")
+
+
+def session_entry_category_conversion(events: DataFrame, categories: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """The same by the category of the product that the first event shows; 'Undefined' without one.
+
+    ``categories`` has at most one row per product."""
+    tagged = sessionize(events, gap_s)
+    first = first_events(tagged, 1).select("ip", "session_start", "product_id")
+    opened = first.join(categories.select("product_id", "category"), "product_id", "left").withColumn(
+        "category", F.coalesce("category", F.lit("Undefined")))
+    return _conversion_by_entry(tagged, opened, "category", "purchases")

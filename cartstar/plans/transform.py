@@ -195,15 +195,19 @@ def seen_product_ids(events: DataFrame) -> DataFrame:
     return ids.select(F.explode("ids").alias("product_id")).distinct()
 
 
-def dim_product(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every product id seen, named from each matching catalogue row, else
+def named_products(ids: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every product id, named from each matching catalogue row, else
     'Undefined'. An id listed twice in the catalogue gives two rows."""
-    ids = seen_product_ids(events)
     named = left_lookup(ids, catalog.select("product_id", "product_name"), "product_id")
     return named.select(F.col("product_id").alias("product_key"),
                         F.coalesce(F.col("product_name"), F.lit(UNDEFINED)).alias("product_name"))
 
 
+def dim_product(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every product id seen, with its names."""
+    return named_products(seen_product_ids(events), catalog)
+
+
 def option_value_counts(events: DataFrame) -> DataFrame:
     """One scan of both option lists: how many option elements yield each
     raw value, per attribute (alloy, diamond) and list (event, cart).

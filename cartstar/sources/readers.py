@@ -107,6 +107,7 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return (spark.read.schema(schema)
             .option("header", True)
             .option("encoding", "UTF-8")
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")

@@ -17,6 +17,7 @@ def write_lookup_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists")
      .option("header", True)
      .option("encoding", "UTF-8")
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))

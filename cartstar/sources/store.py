@@ -34,7 +34,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside a folder; none if it doesn't exist."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -86,7 +87,7 @@ class TableStore:
         given). Versions are tried newest first, so the commit marker of
         older versions is only looked up when newer ones never committed."""
         base = self.table_dir(layer, name)
-        versions = sorted((v for v in _children(self.spark, base) if v.startswith("v")), reverse=True)
+        versions = sorted((v for v in folders(self.spark, base) if v.startswith("v")), reverse=True)
         for version in versions:
             if fingerprint is not None and not version.endswith("-" + fingerprint):
                 continue
