@@ -653,3 +653,11 @@ def session_entry_category_conversion(spark: SparkSession, source_dir: str) -> D
         source_path(source_dir, "product_categories"))
     return session_plans.session_entry_category_conversion(
         Warehouse(spark, source_dir).events(["event_id", "time_stamp", "ip", "collection", "product_id"]), categories)
+
+
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish sources and models as named tables; one row per column with its row and NULL counts."""
+    from cartstar.catalog import publish_warehouse
+    from cartstar.sources.store import TableStore
+    sources = Warehouse(spark, source_dir)
+    return publish_warehouse(sources, TableStore(spark, f"{sources.store.root}/catalog"))
