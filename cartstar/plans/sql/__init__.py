@@ -2,8 +2,8 @@
 
 Each ``<name>.sql`` file is one SELECT over the source tables registered as
 views under their own names. Some read the shared derived inputs
-(``sale_lines``, the dimensions) as CTEs; ``reference_sql`` prefixes those
-definitions. ``dim_location`` and ``fact_behavior`` have no statement: tests check
+(``item_dollars``, the dimensions) as CTEs; ``reference_sql`` prefixes those
+definitions. ``sale_lines``, ``dim_location`` and ``fact_behavior`` have no statement: tests check
 them on rows worked out by hand, and register the jobs' own tables for the
 statements that read them. Tests run these statements in DuckDB and compare the results
 with the Spark jobs.
@@ -17,7 +17,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 # Derived inputs other statements may read, in dependency order.
-SHARED = ["sale_lines", "fact_sale", "dim_date", "dim_product", "dim_alloy",
+SHARED = ["item_dollars", "fact_sale", "dim_date", "dim_product", "dim_alloy",
           "dim_diamond", "revenue_by_country", "revenue_by_month", "revenue_by_quarter", "revenue_by_product"]
 
 

@@ -14,18 +14,21 @@ from collections import Counter
 import duckdb
 
 from cartstar import jobs
+from cartstar.warehouse import Warehouse
 
-SOURCE_TABLES = ["behavior_log", "ip_locations", "product_catalog", "currency_rates"]
+SOURCE_TABLES = ["behavior_log", "ip_locations", "product_catalog", "currency_rates", "product_categories"]
 
 
 def connect(source_dir: str, spark=None) -> duckdb.DuckDBPyConnection:
-    """DuckDB over the source tables; with a session, also over the two models that have no statement."""
+    """DuckDB over the source tables; with a session, also over the sale lines and models that have no statement."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     for name in ("dim_location", "fact_behavior") if spark else ():
         con.register(name, getattr(jobs, name)(spark, source_dir).toArrow())
+    if spark:
+        con.register("sale_lines", Warehouse(spark, source_dir).sale_lines().toArrow())
     return con
 
 

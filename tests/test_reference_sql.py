@@ -9,7 +9,7 @@ import oracle
 from cartstar import jobs
 from cartstar.plans.sql import available, reference_sql
 
-NAMES = [name for name in available() if name != "sale_lines"]
+NAMES = [name for name in available() if name != "item_dollars"]
 
 
 @pytest.fixture(scope="module")
@@ -38,5 +38,4 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, duck_odd, name):
 
 def test_reference_sql_reads_shared_inputs_as_ctes():
     sql = reference_sql("revenue_by_country")
-    assert sql.startswith("WITH sale_lines AS (")
-    assert "fact_sale AS (" in sql
+    assert sql.startswith("WITH fact_sale AS (")
