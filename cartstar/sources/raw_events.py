@@ -18,14 +18,20 @@ def typed_records(lines: DataFrame, schema: T.StructType = BEHAVIOR_LOG) -> Data
     ``reason`` is NULL for a record that conforms: complete JSON in which every value fits its column
     and the required ones are there. Any other line keeps its text in ``line``; its columns are NULL.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    parsed = lines.select("value", F.from_json(
-        "value", T.StructType([*schema.fields, T.StructField("_corrupt", T.StringType())]), options).alias("record"))
+    # The parser ignores what follows a complete value. So the line is put inside an object that must end well.
+    wrapped = F.concat(F.lit('{"record":'), F.col("value"), F.lit(',"end":1}'))
+    shape = T.StructType([T.StructField("record", schema), T.StructField("end", T.IntegerType()),
+                          T.StructField("corrupt", T.StringType())])
+    parsed = lines.select("value", wrapped.alias("wrapped"), F.from_json(
+        wrapped, shape, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt"}).alias("line")).select(
+        "value", "wrapped", "line.*")
     missing = F.lit(False)
     for name in REQUIRED:
         missing = missing | F.col(f"record.{name}").isNull()
-    reason = (F.when(F.try_parse_json("value").isNull(), "not complete JSON")
-              .when(F.col("record._corrupt").isNotNull(), "a value doesn't fit its column")
+    unfit = F.col("corrupt").isNotNull()
+    incomplete = F.when(unfit, F.try_parse_json("wrapped").isNull()).otherwise(F.col("end").isNull())
+    reason = (F.when(incomplete, "not complete JSON")
+              .when(unfit, "a value doesn't fit its column")
               .when(missing, "no " + " or no ".join(REQUIRED)))
     judged = parsed.withColumn("reason", reason)
     conforms = F.col("reason").isNull()
