@@ -316,6 +316,26 @@ def test_language_model_prefers_text_in_order(spark):
     assert found[901].score is None and found[902].log_likelihood == 0
 
 
+def test_an_invented_word_scores_below_a_real_one(spark):
+    names = [f"{a}{b}{c}mi" for a in "bdfglkprst" for b in "aeiou" for c in ["ra", "to", "ke", "lu"]]
+    texts = [" ".join(f"w{(k * 7 + i) % 900}x" for i in range(60)) + f" {names[k % len(names)]} end" for k in range(1600)]
+    invented = texts[5].replace(names[5], "zzyqmi")
+    docs = spark.createDataFrame([*enumerate(texts), (9000, texts[5]), (9001, invented), (9002, None)], "doc_id bigint, text string")
+    vocabulary = lm_scoring.count_words(docs)
+    assert len(vocabulary.named) == lm_scoring.NAMED and len(vocabulary.hashes) > 200
+    scores = {row.doc_id: row for row in lm_scoring.score_documents(docs).collect()}
+    assert scores[9000].score == pytest.approx(scores[5].score) and scores[9002].score is None
+    assert scores[5].score > scores[9001].score + 0.01
+    # The shares of a class's words make one.
+    words = lm_scoring.Words(vocabulary)
+    known = {word for text in texts for word in text.split()} - set(vocabulary.named)
+    words.learn(known)
+    codes = np.array([words[word] for word in known])
+    classes, steps = codes & 2047, codes >> 11
+    shares = np.exp(vocabulary.log_shares(classes, steps))
+    assert (abs(np.bincount(classes, shares)[np.unique(classes)] - 1) < 0.1).all()
+
+
 def test_slopes_match_small_steps():
     random = np.random.default_rng(7)
     network = lm_scoring.WindowNetwork(lm_scoring.WindowNetwork.start().flat.astype("f8"))
