@@ -326,6 +326,9 @@ def test_an_invented_word_scores_below_a_real_one(spark):
     scores = {row.doc_id: row for row in lm_scoring.score_documents(docs).collect()}
     assert scores[9000].score == pytest.approx(scores[5].score) and scores[9002].score is None
     assert scores[5].score > scores[9001].score + 0.01
+    forgetful, steady = lm_scoring.Words(vocabulary, limit=100), lm_scoring.Words(vocabulary)
+    for text in texts[:9]:
+        assert all(map(np.array_equal, forgetful.windows([text, None]), steady.windows([text, None])))
     # The shares of a class's words make one.
     words = lm_scoring.Words(vocabulary)
     known = {word for text in texts for word in text.split()} - set(vocabulary.named)
