@@ -332,7 +332,7 @@ def test_an_invented_word_scores_below_a_real_one(spark):
     # The shares of a class's words make one.
     words = lm_scoring.Words(vocabulary)
     known = {word for text in texts for word in text.split()} - set(vocabulary.named)
-    words.learn(known)
+    words.learn(list(known))
     codes = np.array([words[word] for word in known])
     classes, steps = codes & 2047, codes >> 11
     shares = np.exp(vocabulary.log_shares(classes, steps))
