@@ -58,9 +58,19 @@ def cents(value: Column) -> Column:
     return value.try_cast(SUM_CENTS)
 
 
+def sum_parts(value: Column) -> tuple[Column, Column]:
+    """The exact sum of two-decimal doubles, and the sum of those too large for the exact type.
+    Each is NULL if there are none; both can be summed again."""
+    return F.sum(cents(value)), F.sum(F.when(cents(value).isNull(), value))
+
+
+def joined_parts(exact: Column, large: Column) -> Column:
+    """The total of both parts as a double; NULL if both are NULL."""
+    exact = exact.cast(T.DoubleType())
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))
+
+
 def exact_sum(value: Column) -> Column:
     """Exact sum of two-decimal doubles; NULLs skipped, NULL if all are NULL.
     Values too large for the exact type are added as doubles."""
-    exact = F.sum(cents(value)).cast(T.DoubleType())
-    large = F.sum(F.when(cents(value).isNull(), value))
-    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))
+    return joined_parts(*sum_parts(value))

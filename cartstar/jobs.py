@@ -9,7 +9,10 @@ is written or collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartstar.operators import flatten
 from cartstar.plans import harvest, transform
@@ -621,6 +624,30 @@ def product_price_periods(spark: SparkSession, source_dir: str) -> DataFrame:
         ["time_stamp", "cart_products.product_id", "cart_products.price", "cart_products.currency"]))
 
 
+def restate_misread_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a sales fact with plainly read prices beside the standard one; revenue per currency in both."""
+    from cartstar.plans import prices
+    return prices.misread_revenue(Warehouse(spark, source_dir).build("fact_sale_corrected"))
+
+
+def product_demand_forecast(spark: SparkSession, source_dir: str,
+                            cutoff: dt.datetime = dt.datetime(2020, 8, 3)) -> DataFrame:
+    """Expected units of every product in the four weeks from the cutoff on."""
+    from cartstar.plans import forecast
+    return forecast.product_demand_forecast(Warehouse(spark, source_dir).events(
+        ["event_id", "time_stamp", "collection", "cart_products.product_id", "cart_products.amount"]), cutoff)
+
+
+def visitor_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each address's events and its busiest 3,600 seconds, which tell proxies and crawlers from people."""
+    from cartstar.operators.dedup import one_row_per_event
+    from cartstar.operators.peaks import busiest_stretch
+    events = Warehouse(spark, source_dir).events(["event_id", "ip", "time_stamp"])
+    peaks = busiest_stretch(one_row_per_event(events.where("ip IS NOT NULL")), "ip", "time_stamp", 3600)
+    return peaks.select("ip", F.col("rows").alias("events"), F.col("peak_rows").alias("peak_events"),
+                        F.timestamp_seconds("peak_ts").alias("peak_start"))
+
+
 def preview_rate_file(spark: SparkSession, source_dir: str, csv_path: str) -> DataFrame:
     """Check a new exchange-rate file and show how revenue per currency would change with it."""
     from cartstar.plans import prices

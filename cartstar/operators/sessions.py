@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 86400
+BUCKET_SECONDS = 3600
 
 
 def _bucketed(rows: DataFrame, ts: str, bucket_s: int) -> DataFrame:

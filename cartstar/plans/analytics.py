@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartstar.functions.calendar import SECONDS_PER_DAY, day_of_week, hour_of_day, utc_date, year_month
-from cartstar.functions.money import exact_sum
+from cartstar.functions.money import exact_sum, joined_parts, sum_parts
 from cartstar.operators.dedup import one_row_per_event
+from cartstar.operators.latest import latest_before
 from cartstar.operators.lookups import left_lookup
 from cartstar.operators.options import has_elements
 from cartstar.plans.transform import CHECKOUT, UNDEFINED
@@ -155,21 +155,17 @@ def country_product_share(fact: DataFrame, dim_location: DataFrame, k: int = 5)
     """
     joined = left_lookup(fact.select("location_key", "product_key", "total_price"),
                          dim_location.select("location_key", "country_name"), "location_key")
-    pairs = (joined.groupBy("country_name", "product_key")
-             .agg(F.sum(F.col("total_price").try_cast("decimal(28,2)")).alias("revenue_exact"))
-             .where(F.col("revenue_exact").isNotNull()))
+    exact, large = sum_parts(F.col("total_price"))
+    pairs = (joined.groupBy("country_name", "product_key").agg(exact.alias("exact"), large.alias("large"))
+             .withColumn("revenue", joined_parts(F.col("exact"), F.col("large"))).where(F.col("revenue").isNotNull()))
     by_country = Window.partitionBy("country_name")
-    ranked = pairs.select(
-        "country_name", "product_key", "revenue_exact",
-        F.sum("revenue_exact").over(by_country).alias("country_exact"),
-        F.row_number().over(by_country.orderBy(F.col("revenue_exact").desc(), F.col("product_key").asc()))
-        .alias("rank"))
-    top = ranked.where(F.col("rank") <= k)
-    revenue = F.col("revenue_exact").cast(T.DoubleType())
-    total = F.col("country_exact").cast(T.DoubleType())
-    return top.select("country_name", F.col("rank").cast("int"), "product_key",
-                      revenue.alias("revenue"),
-                      F.when(F.col("country_exact") != 0, revenue / total).alias("share"))
+    total = joined_parts(F.sum("exact").over(by_country), F.sum("large").over(by_country))
+    best_first = by_country.orderBy(F.col("revenue").desc(), F.col("product_key").asc())
+    ranked = pairs.select("country_name", "product_key", "revenue", total.alias("total"),
+                          F.row_number().over(best_first).alias("rank"))
+    return ranked.where(F.col("rank") <= k).select(
+        "country_name", F.col("rank").cast("int"), "product_key", "revenue",
+        F.when(F.col("total") != 0, F.col("revenue") / F.col("total")).alias("share"))
 
 
 def revenue_rollup(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -195,17 +191,16 @@ def daily_revenue_rolling(fact: DataFrame, days: int = 7) -> DataFrame:
     Each day's revenue is fanned out to the ``days`` dates it contributes to
     and summed there, a distributed join-free form of the trailing window.
     """
-    daily = fact.groupBy("date_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.col("total_price").try_cast("decimal(28,2)")), F.lit(0).cast("decimal(28,2)"))
-        .alias("revenue_exact"))
+    exact, large = sum_parts(F.col("total_price"))
+    daily = fact.groupBy("date_key").agg(F.count(F.lit(1)).alias("lines"), exact.alias("exact"), large.alias("large"))
     day = F.datediff(F.to_date(F.col("date_key"), "yyyyMMdd"), F.lit("1970-01-01").cast("date"))
-    spread = daily.select(F.explode(F.sequence(day, day + (days - 1))).alias("day"), "revenue_exact")
-    trailing = spread.groupBy("day").agg(F.sum("revenue_exact").alias("revenue_7d_exact"))
+    spread = daily.select(F.explode(F.sequence(day, day + (days - 1))).alias("day"), "exact", "large")
+    trailing = spread.groupBy("day").agg(joined_parts(F.sum("exact"), F.sum("large")).alias("trailing"))
     with_day = daily.withColumn("day", day)
-    return (with_day.join(trailing, "day", "left")
-            .select("date_key", "lines", F.col("revenue_exact").cast(T.DoubleType()).alias("revenue"),
-                    F.col("revenue_7d_exact").cast(T.DoubleType()).alias("revenue_7d")))
+    revenue = joined_parts(F.col("exact"), F.col("large"))
+    return with_day.join(trailing, "day", "left").select(
+        "date_key", "lines", F.coalesce(revenue, F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.col("trailing"), F.lit(0.0)).alias("revenue_7d"))
 
 
 def price_anomalies(fact: DataFrame, factor: float = 5.0) -> DataFrame:
@@ -422,33 +417,17 @@ def cart_abandonment(events: DataFrame, window_s: int = SECONDS_PER_DAY) -> Data
     """Monthly share of cart additions with no checkout from the same
     address within ``window_s`` seconds (inclusive).
 
-    For each addition the next checkout of its address is found without a
-    per-address window: events are bucketed by day, the next checkout inside
-    the addition's own day comes from a window over (address, day), and the
-    first checkout of the following day from a one-row-per-(address, day)
-    aggregate. A day bucket is at least ``window_s`` long, so no later day
-    can matter. The shared proxy address is thereby split into its days.
+    The next checkout of an address is found as the latest one in reversed
+    time, in hourly buckets, so that a shared proxy address is split over
+    many tasks. A checkout in the addition's own second counts.
     """
-    bucket_s = max(SECONDS_PER_DAY, window_s)
-    relevant = events.where(F.col("ip").isNotNull() & F.col("collection").isin(ADD_TO_CART, CHECKOUT))
+    reversed_time = (-F.col("time_stamp")).alias("reversed")
+    relevant = events.where(F.col("ip").isNotNull())
     additions = one_row_per_event(relevant.where(F.col("collection") == ADD_TO_CART)) \
-        .select("ip", "time_stamp", F.lit(1).alias("kind"))
-    checkouts = relevant.where(F.col("collection") == CHECKOUT).select("ip", "time_stamp") \
-        .distinct().select("ip", "time_stamp", F.lit(0).alias("kind"))
-    both = additions.unionByName(checkouts).withColumn("bucket", F.floor(F.col("time_stamp") / bucket_s))
-    # A running minimum over the bucket in reverse time order is the earliest
-    # checkout at or after each row, in one linear pass. Checkouts come before
-    # additions of the same second in this order, so a checkout in the
-    # addition's own second counts (the bound is inclusive).
-    following = (Window.partitionBy("ip", "bucket").orderBy(F.col("time_stamp").desc(), F.col("kind").asc())
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_next = both.withColumn("next_in_bucket",
-                                F.min(F.when(F.col("kind") == 0, F.col("time_stamp"))).over(following))
-    first_per_bucket = (checkouts.withColumn("bucket", F.floor(F.col("time_stamp") / bucket_s) - 1)
-                        .groupBy("ip", "bucket").agg(F.min("time_stamp").alias("next_bucket_first")))
-    adds = with_next.where(F.col("kind") == 1).join(first_per_bucket, ["ip", "bucket"], "left")
-    next_checkout = F.coalesce(F.col("next_in_bucket"), F.col("next_bucket_first"))
-    converted = next_checkout.isNotNull() & (next_checkout <= F.col("time_stamp") + window_s)
+        .select("ip", "time_stamp", reversed_time)
+    checkouts = relevant.where(F.col("collection") == CHECKOUT).select("ip", reversed_time)
+    adds = latest_before(additions, checkouts, "ip", "reversed", [], window_s)
+    converted = F.col("latest").isNotNull()
     monthly = adds.select(year_month(utc_date(F.col("time_stamp"))).alias("year_month"),
                           converted.alias("converted")).groupBy("year_month").agg(
         F.count(F.lit(1)).alias("additions"), F.count_if("converted").alias("converted"))

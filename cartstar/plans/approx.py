@@ -1,9 +1,9 @@
 """Approximate answers that stay cheap on the whole log.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each task
-builds a fixed-size sketch per group, only sketches cross the shuffle, and
-merging is exact. At small cardinalities the sketch keeps the hashed values
-themselves, so small counts are exact. Quantiles use Spark's
+Distinct counts use sketches: each task builds one of bounded size per group,
+and only sketches cross the shuffle. Theta sketches keep up to 8,192 whole
+64-bit hashes, so counts below that are exact; the smaller HyperLogLog sketches
+serve where every product needs one. Quantiles use Spark's
 ``percentile_approx`` (a Greenwald-Khanna summary per task, merged).
 """
 
@@ -23,11 +23,21 @@ def hll_distinct(column: str, lg_k: int = HLL_LG_K) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))
 
 
+# log2 of the hashes a theta sketch keeps: 2^13 give about 1.1% standard error.
+THETA_LG_K = 13
+
+
+def theta_distinct(column: str) -> F.Column:
+    """Estimated distinct values, exact for small counts. NULL isn't a value, an empty text is."""
+    marked = F.concat(F.lit("="), F.col(column).cast("string"))  # sketches skip empty texts
+    return F.theta_sketch_estimate(F.theta_sketch_agg(marked, THETA_LG_K))
+
+
 def approx_daily_visitors(events: DataFrame) -> DataFrame:
     """Estimated distinct visitor addresses and exact event rows per UTC date."""
     dated = events.select(utc_date(F.col("time_stamp")).alias("event_date"), "ip")
     return dated.groupBy("event_date").agg(
-        hll_distinct("ip").cast("double").alias("visitors_estimate"),
+        theta_distinct("ip").cast("double").alias("visitors_estimate"),
         F.count(F.lit(1)).alias("events"),
         F.count("ip").alias("_with_ip"),
     ).where(F.col("_with_ip") > 0).drop("_with_ip")
@@ -38,7 +48,7 @@ def approx_distinct_products_by_country(events: DataFrame, geo: DataFrame) -> Da
     views = events.where((F.col("collection") == VIEW) & F.col("product_id").isNotNull()) \
         .select("ip", "product_id")
     placed = place_events(views, geo)
-    return placed.groupBy("country_name").agg(hll_distinct("product_id").cast("double").alias("products_estimate"))
+    return placed.groupBy("country_name").agg(theta_distinct("product_id").cast("double").alias("products_estimate"))
 
 
 def approx_heavy_products(events: DataFrame, share: float = 0.01, lg_k: int = 12) -> DataFrame:

@@ -151,25 +151,16 @@ def audit_replayed_events(events: DataFrame) -> DataFrame:
     """Events received more than once, with the number of copies and whether
     all copies are equal in every column.
 
-    One aggregation per event id carries only fixed-width values: the copy
-    count, the time and two independent hashes (64 and 32 bits) of the
-    whole row, whose minimum and maximum agree exactly when the copies
-    agree (up to a 2^-96 chance of a double collision). Full rows never
-    cross the shuffle. The event type of the few replayed ids is then looked
-    up with a semi-join of the narrow (event_id, collection) projection.
+    Copies are counted on the ids alone. Only rows of repeated ids are then
+    taken whole: they agree if the smallest and the greatest of them are the
+    same, which tells an empty list from a missing one.
     """
-    columns = [F.col(c) for c in events.columns]
-    stats = events.select("event_id", "time_stamp", F.xxhash64(*columns).alias("h64"),
-                          F.hash(*columns).alias("h32")).groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("time_stamp").alias("time_stamp"),
-        ((F.min("h64") == F.max("h64")) & (F.min("h32") == F.max("h32"))).alias("all_identical"))
-    repeated = stats.where(F.col("copies") >= 2)
-    kinds = (events.select("event_id", "collection")
-             .join(repeated.select("event_id"), "event_id", "left_semi")
-             .groupBy("event_id").agg(F.min("collection").alias("collection")))
-    return repeated.join(kinds, "event_id").select("event_id", "collection", "time_stamp", "copies",
-                                                   "all_identical")
+    repeated = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    whole = F.struct(*events.columns)
+    return events.join(repeated, "event_id").groupBy("event_id", "copies").agg(
+        F.min("collection").alias("collection"), F.min("time_stamp").alias("time_stamp"),
+        F.min(whole).eqNullSafe(F.max(whole)).alias("all_identical")).select(
+        "event_id", "collection", "time_stamp", "copies", "all_identical")
 
 
 def audit_uncatalogued_products(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartstar.plans import reports, transform
+from cartstar.plans import prices, reports, transform
 from cartstar.plans.seeds import check_rates, rate_seed
 from cartstar.sources.readers import read_source, source_path
 from cartstar.sources.schemas import SOURCES
@@ -50,6 +50,8 @@ class Warehouse:
         self._locks: dict[str, threading.Lock] = {}
         self._builders: dict[str, tuple[str, Callable[[], DataFrame]]] = {
             "fact_sale": (TRANSFORM, self._build_fact_sale),
+            "fact_sale_corrected": (TRANSFORM, lambda: prices.corrected_sales(
+                self.sale_lines(), self.rates(), self.rates_rows)),
             "fact_behavior": (TRANSFORM, lambda: transform.fact_behavior(self.events())),
             "dim_date": (TRANSFORM, lambda: transform.dim_date(self.events(["time_stamp"]))),
             "dim_location": (TRANSFORM, lambda: transform.dim_location(self.source("ip_locations"))),

@@ -70,7 +70,7 @@ def test_heavy_products(spark, mid_dir):
 
 
 def test_price_quantiles(spark, mid_dir):
-    con = oracle.connect(mid_dir)
+    con = oracle.connect(mid_dir, spark)
     from cartstar.plans.sql import reference_sql
     prices = {}
     for currency, price in con.execute(f"SELECT currency, price FROM ({reference_sql('fact_sale')}) "

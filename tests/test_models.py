@@ -82,8 +82,10 @@ def test_recommendations_match_a_brute_force_ranking(spark, small_dir):
         "category", F.coalesce("category", F.lit(ml.OTHER_CATEGORY)))
     affinity = typed.groupBy("ip", "category").agg(F.sum("strength").alias("a"))
     popularity = typed.groupBy("product_id", "category").agg(F.sum("strength").alias("p"))
-    every_pair = affinity.join(popularity, "category").withColumn("s", F.col("a") * F.col("p"))
-    ranked = every_pair.withColumn("rank", F.row_number().over(
-        Window.partitionBy("ip").orderBy(F.col("s").desc(), F.col("product_id")))).where("rank <= 10")
+    every_pair = (affinity.select("ip").distinct().crossJoin(popularity).join(affinity, ["ip", "category"], "left")
+                  .withColumn("s", F.coalesce("a", F.lit(0.0)) * F.col("p")))
+    best_first = Window.partitionBy("ip").orderBy(
+        F.col("s").desc(), F.when(F.col("s") == 0, F.col("p")).desc(), F.col("product_id"))
+    ranked = every_pair.withColumn("rank", F.row_number().over(best_first)).where("rank <= 10")
     expected = {(r.ip, r.rank): r.product_id for r in ranked.collect()}
     assert got == expected
