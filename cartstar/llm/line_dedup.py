@@ -1,9 +1,11 @@
 """Removing lines that many documents share, with levelled sorted runs of line hashes.
 
-Each batch of documents adds one run: its line hashes in sorted order, with the
-number of documents and the largest document holding each. A level that has
-``fanout`` runs is merged into one run of the next level, so few runs
-have to be merged with a new batch however many came before.
+Documents enter in batches, those with the largest ids first. A batch's line
+hashes are anti-joined with the runs so far: lines already known to be common
+are left out, as the document that keeps them is known too. The others become a
+run of their own, in sorted order, with the number of documents and the largest
+document holding each. A level that has ``fanout`` runs is merged into one run of the
+next level, so few runs have to be merged with a new batch however many came before.
 """
 
 from __future__ import annotations
@@ -35,21 +37,35 @@ def line_hashes(docs: DataFrame, min_chars: int = 40) -> DataFrame:
             .select("doc_id", "place", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b")))
 
 
+def falling_ranges(rows: DataFrame, parts: int) -> list[Column]:
+    """Conditions that split rows into about equal ranges of doc_id, the largest ids (and NULL) first."""
+    shares = [part / parts for part in range(1, parts)]
+    cuts = sorted({int(cut) for cut in rows.approxQuantile("doc_id", shares, 0.01)}, reverse=True)
+    doc, ranges, above = F.col("doc_id"), [], None
+    for cut in cuts:
+        ranges.append(doc.isNull() | (doc >= cut) if above is None else (doc >= cut) & (doc < above))
+        above = cut
+    return [*ranges, F.lit(True) if above is None else doc < above]
+
+
 class LineRuns:
     """Sorted runs of line hashes by level, in the session's shared folder.
 
     A run has one row per line hash: n_docs and last_doc. Runs are immutable;
-    merging writes a new one.
+    merging writes a new one. A line is common once ``min_docs`` documents hold it.
     """
 
-    def __init__(self, fanout: int = 3):
-        self.fanout = fanout
+    def __init__(self, min_docs: int = 5, fanout: int = 3):
+        self.min_docs, self.fanout = min_docs, fanout
         self.levels: list[list[DataFrame]] = [[]]
 
     def add(self, hashes: DataFrame) -> None:
-        """Add one batch of documents as a run; each document belongs to one batch."""
+        """Add a batch of documents, whose ids are all smaller than those of earlier batches."""
         held = hashes.select(*KEY, "doc_id").distinct()
-        self._put(0, held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc")))
+        lines = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        if any(self.levels):
+            lines = lines.join(self.common(), KEY, "left_anti")
+        self._put(0, lines)
 
     def _put(self, level: int, rows: DataFrame) -> None:
         if level == len(self.levels):
@@ -64,9 +80,9 @@ class LineRuns:
         return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(
             F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
-    def common(self, min_docs: int) -> DataFrame:
-        """Hashes of lines that at least ``min_docs`` documents hold, over all runs."""
-        return self._merged([run for level in self.levels for run in level]).where(F.col("n_docs") >= min_docs)
+    def common(self) -> DataFrame:
+        """Hashes of the common lines over all runs. ``last_doc`` is the largest document holding the line."""
+        return self._merged([run for level in self.levels for run in level]).where(F.col("n_docs") >= self.min_docs)
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
@@ -76,16 +92,15 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     kept_text, n_lines (before) and n_dropped, one row per input row. Rows that
     repeat a doc_id count as one document. An empty table gives an empty result.
 
-    The lines' hashes are stored once, dealt into ``batches`` that enter the
-    runs one after the other; then every line is joined with the runs. Texts
-    are shuffled once, to meet the places of their dropped lines.
+    The lines' hashes are stored once and enter the runs in ``batches``; then
+    every line is joined with the common ones. Texts are shuffled once, to meet
+    the places of their dropped lines.
     """
-    hashes = stored(line_hashes(docs, min_chars).withColumn(
-        "batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")), "line-hashes")
-    runs = LineRuns()
-    for batch in range(batches):
-        runs.add(hashes.where(F.col("batch") == batch))
-    dropped = (hashes.join(runs.common(min_docs), KEY).where(F.col("doc_id") != F.col("last_doc"))
+    hashes = stored(line_hashes(docs, min_chars), "line-hashes")
+    runs = LineRuns(min_docs)
+    for batch in falling_ranges(hashes, batches):
+        runs.add(hashes.where(batch))
+    dropped = (hashes.join(runs.common(), KEY).where(F.col("doc_id") != F.col("last_doc"))
                .groupBy("doc_id").agg(F.collect_set("place").alias("dropped")))
     lines = F.col("lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped")),

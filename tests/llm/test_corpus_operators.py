@@ -99,6 +99,20 @@ def test_common_lines(docs, texts):
     assert dropped == 12
 
 
+def test_known_common_lines_enter_no_further_run(spark):
+    rows = [(k, k, 1) for k in range(40)] + [(k, 99, 1) for k in range(40)] + [(k, 77, 1) for k in (1, 2, 12, 22, 32)]
+    hashes = spark.createDataFrame(rows, "doc_id bigint, hash_a bigint, hash_b bigint")
+    batches = line_dedup.falling_ranges(hashes, 4)
+    sizes = [hashes.where(batch).select("doc_id").distinct().count() for batch in batches]
+    assert sum(sizes) == 40 and min(sizes) > 5
+    runs = line_dedup.LineRuns(min_docs=5, fanout=9)
+    for batch in batches:
+        runs.add(hashes.where(batch))
+    assert [run.where("hash_a = 99").count() for run in runs.levels[0]] == [1, 0, 0, 0]
+    assert {(row.hash_a, row.last_doc) for row in runs.common().collect()} == {(99, 39), (77, 32)}
+    assert len(line_dedup.falling_ranges(hashes.limit(0), 4)) == 1
+
+
 def test_near_duplicates(docs, texts):
     def shingles(text):
         words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
