@@ -168,7 +168,7 @@ class DayGenerations:
         return self.spark.read.parquet(*paths)
 
     def write(self, df: DataFrame, sequence: int) -> None:
-        """Add a generation holding ``df``'s days, one file per day."""
+        """Add a generation holding ``df``'s days. Small days share a task, and a large one is split over several."""
         path = f"{self.root}/g{sequence:012d}-{uuid.uuid4().hex[:8]}"
-        (df.withColumn("_day", F.col("day")).repartition("_day")
+        (df.withColumn("_day", F.col("day")).hint("rebalance", F.col("_day"))
          .write.mode("errorifexists").partitionBy("_day").parquet(path))

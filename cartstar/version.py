@@ -5,4 +5,4 @@ Raise it when a change alters what a job stores; other edits leave tables and
 checkpoints in use. It also holds when the package runs from a zip file.
 """
 
-ROWS_VERSION = "2"
+ROWS_VERSION = "3"

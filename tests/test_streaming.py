@@ -9,12 +9,14 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import oracle
 from cartstar import jobs
 from cartstar.plans.sql import reference_sql
+from cartstar.streaming.runner import stream_root
 
 PARTS = 4
 
@@ -54,7 +56,7 @@ def test_restart_gives_the_batch_answer(spark, small_dir, tmp_path, name):
     _release(pending, source / "behavior_log.parquet")
     result = oracle.spark_rows(getattr(jobs, name)(spark, str(source)))
     rerun = oracle.spark_rows(getattr(jobs, name)(spark, str(source)))
-    con = oracle.connect(small_dir)
+    con = oracle.connect(small_dir, spark)
     expected = oracle.duck_rows(con, reference_sql(name))
     assert not oracle.diff(result, expected), oracle.diff(result, expected)
     assert not oracle.diff(rerun, expected)
@@ -95,3 +97,20 @@ def test_late_arrivals_span_files_in_path_order(spark, small_dir, tmp_path):
                                            chunk_rows=50).collect())
     whole = sorted(analytics.late_arrivals(Warehouse(spark, small_dir).events(["time_stamp"])).collect())
     assert split == whole
+
+
+def test_a_batch_adds_only_the_windows_it_changed(spark, small_dir, tmp_path):
+    """One late event and a copy of an old one, both made up, arrive after the log."""
+    source = tmp_path / "source"
+    source.mkdir()
+    _split_source(small_dir, source, first_parts=PARTS)
+    before = {tuple(row)[:2]: row.events for row in jobs.stream_event_counts(spark, str(source)).collect()}
+    folder = f"{stream_root(spark, str(source), 'event_counts')}/events"
+    stored = spark.read.parquet(folder).count()
+    old = pq.read_table(source / "behavior_log.parquet" / "part-000.parquet").slice(0, 1)
+    late = old.set_column(old.schema.get_field_index("event_id"), "event_id", pa.array(["late"]))
+    pq.write_table(pa.concat_tables([old, late]), source / "behavior_log.parquet" / "part-900.parquet")
+    after = {tuple(row)[:2]: row.events for row in jobs.stream_event_counts(spark, str(source)).collect()}
+    assert spark.read.parquet(folder).count() == stored + 1
+    changed = {window: after[window] - before.get(window, 0) for window in after if after[window] != before.get(window)}
+    assert list(changed.values()) == [1]
