@@ -30,7 +30,7 @@ CLASSES = GROUPS * GROUP_SIZE
 NAMED = 768  # the commonest words, each a class of its own
 OUTSIDE = CLASSES  # stands beyond the ends of a text
 MIN_COUNT = 3  # rarer words aren't counted singly
-#: Words that are counted singly, at most: the most frequent ones. Nine bytes of each are sent to the executors.
+#: Counts that are sent to the executors, at most: those of the most frequent words, ten bytes each. Others are joined.
 MAX_WORDS = 1 << 21
 HASH_SEED = 42  # that of Spark's xxhash64
 HIDDEN = 16
@@ -100,6 +100,7 @@ class Vocabulary:
     steps: np.ndarray  # 8 * log2 of their counts, rounded
     log_totals: np.ndarray  # per class: logarithm of its words' occurrences, 0 for named words
     log_rare: np.ndarray  # per class: logarithm of a word's share that isn't counted singly, 0 for named words
+    more: bool = False  # whether other words are counted singly, too
 
     def log_shares(self, classes: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """Logarithm of each word's share of its class."""
@@ -119,6 +120,7 @@ class Words(dict):
         self.vocabulary, self.limit = vocabulary, limit
         self.named = {word: i for i, word in enumerate(vocabulary.named)}
         self.endings: dict[str, int] = {}
+        self.unsent: dict[str, int] = {}  # hashes of words met whose counts, if any, weren't sent
 
     def __missing__(self, word: str) -> int:
         """The class alone: of a named word its own, else that of its ending."""
@@ -135,8 +137,13 @@ class Words(dict):
         known = self.vocabulary.hashes
         hashes = np.fromiter((xxhash.xxh64_intdigest(word, HASH_SEED) for word in words), "u8", len(words))
         classes = np.fromiter(map(self.__missing__, words), "i8", len(words))
-        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        steps = np.where((known[at] == hashes) & (classes >= NAMED), self.vocabulary.steps[at], 0).astype("i8")
+        steps = np.zeros(len(words), "i8")
+        if len(known):
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            steps = np.where((known[at] == hashes) & (classes >= NAMED), self.vocabulary.steps[at], 0).astype("i8")
+        if self.vocabulary.more:
+            unsent = np.flatnonzero((steps == 0) & (classes >= NAMED))
+            self.unsent.update(zip([words[i] for i in unsent], hashes[unsent].view("i8").tolist(), strict=True))
         self.update(zip(words, (classes | steps << self.CLASS_BITS).tolist(), strict=True))
 
     def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -144,8 +151,9 @@ class Words(dict):
         if len(self) > self.limit:
             self.clear()
             self.endings.clear()
+            self.unsent.clear()
         split = [(text or "").split() for text in texts]
-        if len(self.vocabulary.hashes):
+        if len(self.vocabulary.hashes) or self.vocabulary.more:
             self.learn([word for word in set().union(*split) if word not in self])
         edge, stream = [OUTSIDE] * SIDE, []
         for words in split:
@@ -157,29 +165,48 @@ class Words(dict):
         return np.stack([classes[at + k] for k in beside], 1), classes[at], steps[at], np.array([len(words) for words in split])
 
 
-def count_words(docs: DataFrame) -> Vocabulary:
+def count_words(docs: DataFrame, room: int = MAX_WORDS) -> Vocabulary:
     """Count the words of all documents."""
+    return _counted(docs, room)[0]
+
+
+def _counted(docs: DataFrame, room: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary with at most ``room`` counts, and the other words that are counted singly.
+
+    Of those there is the ``hash``, and by how much a word's ``gain`` in log-probability exceeds a rare one's.
+    """
     words = docs.select(F.explode(F.split(whole_text(), SPACES)).alias("word")).where("word != ''")
     counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     named = [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(NAMED).collect()]
     others = counts.join(F.broadcast(docs.sparkSession.createDataFrame([(word,) for word in named], "word string")),
                          "word", "left_anti")
+    ending = F.pmod(F.xxhash64(F.right("word", F.lit(2))), F.lit(CLASSES - NAMED)).cast("int").alias("ending")
     single = others.where(F.col("n") >= MIN_COUNT).select(
-        F.xxhash64("word").alias("hash"), F.round(8 * F.log2("n")).cast("short").alias("step"), "n")
-    single = (single.orderBy(F.desc("n"), "hash").limit(MAX_WORDS) if single.count() > MAX_WORDS else single).select(
-        "hash", "step").toArrow()
-    hashes = single["hash"].to_numpy().view("u8")
+        F.xxhash64("word").alias("hash"), F.round(8 * F.log2("n")).cast("short").alias("step"), ending)
+    # Words of one step are sent together or not at all.
+    least, sent, more = 1 << 14, 0, False
+    for row in single.groupBy("step").count().orderBy(F.desc("step")).collect():
+        sent += row["count"]
+        if sent > room:
+            more = True
+            break
+        least = row["step"]
+    known = single.where(F.col("step") >= least).select("hash", "step").toArrow()
+    hashes = known["hash"].to_numpy().view("u8")
     order = np.argsort(hashes)
     rare = F.col("n") < MIN_COUNT
     log_totals, log_rare = np.zeros(CLASSES), np.zeros(CLASSES)
     log_rare[NAMED:] = -np.log(2)
-    for row in others.groupBy(F.pmod(F.xxhash64(F.right("word", F.lit(2))), F.lit(CLASSES - NAMED)).alias("ending")).agg(
+    for row in others.groupBy(ending).agg(
             F.sum("n").alias("total"), F.sum(F.when(rare, F.col("n"))).alias("rare"), F.count_if(rare).alias("words")).collect():
         at = NAMED + row["ending"]
         log_totals[at] = np.log(row["total"])
         # One more word stands for all that have not been seen.
         log_rare[at] = np.log(((row["rare"] or 0) + 1) / (row["total"] + 1) / (row["words"] + 1))
-    return Vocabulary(named, hashes[order], single["step"].to_numpy()[order], log_totals, log_rare)
+    rare_gains = F.lit((log_totals + log_rare)[NAMED:].tolist())
+    unsent = single.where(F.col("step") < least).select(
+        "hash", (F.col("step") * (np.log(2) / 8) - rare_gains[F.col("ending")]).alias("gain"))
+    return Vocabulary(named, hashes[order], known["step"].to_numpy()[order], log_totals, log_rare, more), unsent
 
 
 def _texts_by_size(batches: Iterator[pa.RecordBatch], column: int, chars: int = 200_000) -> Iterator[list]:
@@ -206,7 +233,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float
     context = docs.sparkSession.sparkContext
     for _ in range(rounds):
         # Training needs classes only.
-        shared = context.broadcast((network.flat, replace(vocabulary, hashes=np.array([], "u8"), steps=np.array([], "i2"))))
+        shared = context.broadcast((network.flat, replace(
+            vocabulary, hashes=np.array([], "u8"), steps=np.array([], "i2"), more=False)))
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             flat, known = shared.value
@@ -233,28 +261,38 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float
     return network
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, room: int = MAX_WORDS) -> DataFrame:
     """Train on all documents and score each: doc_id, n_words, log_likelihood (sum) and score (mean per word).
 
     Takes doc_id and text; other columns are ignored. A text without words
     (NULL, empty) has log_likelihood 0 and a NULL score. An empty table gives an empty result.
+    ``room`` bounds the word counts that each executor holds. Scores don't depend on it, as further counts are joined.
     """
     docs = docs.select("doc_id", "text")
-    vocabulary = count_words(docs)
+    vocabulary, unsent = _counted(docs, room)
     shared = docs.sparkSession.sparkContext.broadcast((train(docs, vocabulary).flat, vocabulary))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, known = shared.value
         network, words = WindowNetwork(flat), Words(known)
         for some in _texts_by_size(batches, 1):
-            window, targets, steps, lengths = words.windows([text for _, text in some])
+            texts = [text for _, text in some]
+            window, targets, steps, lengths = words.windows(texts)
             found = [network.log_probabilities(window[at:at + 16384], targets[at:at + 16384]).astype("f8")
                      for at in range(0, len(targets), 16384)]
             until = np.cumsum(np.concatenate([[0.0], np.concatenate([*found, []]) + known.log_shares(targets, steps)]))
             ends = np.cumsum(lengths)
+            others = [[words.unsent[word] for word in (text or "").split() if word in words.unsent] if known.more else None
+                      for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc_id for doc_id, _ in some], "int64"), pa.array(lengths, "int64"),
-                 pa.array(until[ends] - until[ends - lengths])], ["doc_id", "n_words", "log_likelihood"])
-
-    return docs.mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double").withColumn(
-        "score", F.try_divide("log_likelihood", "n_words"))
+                 pa.array(until[ends] - until[ends - lengths]), pa.array(others, pa.list_(pa.int64()))],
+                ["doc_id", "n_words", "log_likelihood", "others"])
+
+    scored = docs.mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double, others array<bigint>")
+    if vocabulary.more:
+        each = scored.withColumn("row", F.monotonically_increasing_id()).select(
+            "row", "doc_id", "n_words", "log_likelihood", F.explode_outer("others").alias("hash"))
+        scored = each.join(unsent, "hash", "left").groupBy("row", "doc_id", "n_words", "log_likelihood").agg(
+            F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain")).withColumn("log_likelihood", F.col("log_likelihood") + F.col("gain"))
+    return scored.select("doc_id", "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("score"))

@@ -353,6 +353,19 @@ def test_an_invented_word_scores_below_a_real_one(spark):
     assert (abs(np.bincount(classes, shares)[np.unique(classes)] - 1) < 0.1).all()
 
 
+def test_scores_do_not_depend_on_how_many_counts_are_sent(spark):
+    # Made-up words; the counts of those outside the classes of their own range from 1 to 40.
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"{k}w{k % 7}" for k in (random.exponential(500, 80)).astype(int)) for _ in range(500)]
+    docs = spark.createDataFrame([*enumerate(texts), (7, texts[8]), (900, None)], "doc_id bigint, text string").coalesce(1)
+    whole, few, none = [sorted(lm_scoring.score_documents(docs, room).collect(), key=lambda row: (row.doc_id, row.score or 0))
+                        for room in (lm_scoring.MAX_WORDS, 300, 0)]
+    assert 0 < len(lm_scoring.count_words(docs, 300).hashes) <= 300 < len(lm_scoring.count_words(docs).hashes)
+    for other in (few, none):
+        assert [row[:2] for row in other] == [row[:2] for row in whole]
+        assert np.allclose([row.log_likelihood for row in other], [row.log_likelihood for row in whole], rtol=1e-6)
+
+
 def test_slopes_match_small_steps():
     random = np.random.default_rng(7)
     network = lm_scoring.WindowNetwork(lm_scoring.WindowNetwork.start().flat.astype("f8"))
