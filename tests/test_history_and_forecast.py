@@ -3,6 +3,7 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 import random
 from collections import Counter
@@ -113,6 +114,18 @@ def test_estimates_count_empty_texts(spark):
     assert estimate == len(Counter(rows)) - 1
 
 
+def test_suggestions_are_ranked_without_a_table_of_visitors_and_products(spark):
+    events = spark.createDataFrame([("x", 1, "narrow", "view_product", 500, None, None, None)], BEHAVIOR_LOG)
+    catalog = spark.createDataFrame([(500, "Tiara Solo")], "product_id bigint, product_name string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are used again
+    try:
+        plan = ml.product_recommendations(events, catalog)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    pairs = [line for line in plan.splitlines() if re.search(r"- Exchange hashpartitioning\(ip#\d+, product_id#", line)]
+    assert len(pairs) == 1  # what visitors did, and no candidates
+
+
 def test_everyone_gets_ten_suggestions(spark):
     events = [(f"e{i}", i, f"v{i % 3}", "view_product", i, None, None, None) for i in range(30)]
     events.append(("x", 1, "narrow", "view_product", 500, None, None, None))
