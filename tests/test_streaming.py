@@ -114,3 +114,14 @@ def test_a_batch_adds_only_the_windows_it_changed(spark, small_dir, tmp_path):
     assert spark.read.parquet(folder).count() == stored + 1
     changed = {window: after[window] - before.get(window, 0) for window in after if after[window] != before.get(window)}
     assert list(changed.values()) == [1]
+
+
+@pytest.mark.parametrize("name", ["stream_revenue_windows"])
+def test_a_small_day_is_one_file(spark, small_dir, tmp_path, name):
+    source = tmp_path / "source"
+    source.mkdir()
+    _split_source(small_dir, source, first_parts=PARTS)
+    assert getattr(jobs, name)(spark, str(source)).count() > 20
+    fact = Path(stream_root(spark, str(source), name.removeprefix("stream_"))) / "fact"
+    days = list(fact.glob("g*/_day=*"))
+    assert len(days) == len(list(fact.glob("g*/_day=*/part-*"))) > 10
