@@ -116,7 +116,7 @@ def test_a_batch_adds_only_the_windows_it_changed(spark, small_dir, tmp_path):
     assert list(changed.values()) == [1]
 
 
-@pytest.mark.parametrize("name", ["stream_revenue_windows"])
+@pytest.mark.parametrize("name", ["stream_fact_sale", "stream_revenue_windows"])
 def test_a_small_day_is_one_file(spark, small_dir, tmp_path, name):
     source = tmp_path / "source"
     source.mkdir()
