@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartstar.operators.dedup import one_row_per_event
+from cartstar.operators.dedup import whole_events_once
 
 #: Options whose value is text that customers wrote.
 PERSONAL_OPTION = "engraving"
@@ -37,6 +37,6 @@ def shareable_log(events: DataFrame, secret: bytes) -> DataFrame:
     All else is unchanged, down to the order of lists and the difference between NULL and empty ones.
     """
     carts = F.transform("cart_products", lambda item: item.withField("option", _without_personal_text(item["option"])))
-    return one_row_per_event(events).select(
+    return whole_events_once(events).select(
         "event_id", "time_stamp", pseudonym(F.col("ip"), secret).alias("visitor"), "collection", "product_id", "currency",
         _without_personal_text(F.col("option")).alias("option"), carts.alias("cart_products"))

@@ -124,6 +124,13 @@ def test_rate_files_are_checked_and_compared(spark, odd_dir, sources, tmp_path):
             jobs.preview_rate_file(spark, odd_dir, f"{tmp_path}/{name}")
 
 
+def test_whole_events_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr("cartstar.operators.dedup.EVENTS_PER_TASK", 4, raising=False)
+    rows = [(f"e{i % 7}", i % 7, None, "search", None, None, [], None) for i in range(14)]
+    shared = sharing.shareable_log(spark.createDataFrame(rows, BEHAVIOR_LOG), b"made up for this test")
+    assert shared.count() == 7 and shared.rdd.getNumPartitions() == 4
+
+
 def test_the_shareable_log_hides_addresses_and_engravings(spark):
     secret, address = b"made up for this test", "10.0.0.7"
     options = [(" Engraving ", "For Ann", "a", None, None, None), ("size", "52", None, None, None, None), None,
