@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartstar import jobs
 from cartstar.catalog import publish_warehouse
 from cartstar.deliveries import DeliveredWarehouse
+from cartstar.operators.dedup import whole_events_once
 from cartstar.plans import reports, sharing
 from cartstar.plans.seeds import InvalidRates
 from cartstar.sources.raw_events import ingest
@@ -131,6 +132,20 @@ def test_whole_events_are_dealt_out_by_their_number(spark, monkeypatch):
     assert shared.count() == 7 and shared.rdd.getNumPartitions() == 4
 
 
+def test_a_delivery_is_dealt_out_by_its_number_of_events(spark, sources, delivered, monkeypatch):
+    monkeypatch.setattr("cartstar.operators.dedup.EVENTS_PER_TASK", 100)
+    dealt = []
+
+    def spy(events):
+        dealt.append(whole_events_once(events))
+        return dealt[0]
+
+    monkeypatch.setattr("cartstar.deliveries.whole_events_once", spy)
+    events = spark.createDataFrame(sources.events().limit(350).collect(), BEHAVIOR_LOG)
+    assert delivered.deliver(events.unionByName(events)) and not delivered.deliver(events)
+    assert dealt[0].rdd.getNumPartitions() == 8
+
+
 def test_the_shareable_log_hides_addresses_and_engravings(spark):
     secret, address = b"made up for this test", "10.0.0.7"
     options = [(" Engraving ", "For Ann", "a", None, None, None), ("size", "52", None, None, None, None), None,
