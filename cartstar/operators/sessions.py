@@ -51,27 +51,31 @@ def with_previous(rows: DataFrame, key: str, ts: str, order: list[str], carry: l
 
 
 def gap_sessions(rows: DataFrame, key: str, ts: str, order: list[str], gap_s: int,
-                 bucket_s: int = BUCKET_SECONDS) -> DataFrame:
+                 bucket_s: int = BUCKET_SECONDS, distinct: bool = False) -> DataFrame:
     """Add ``session_start``: rows of one ``key`` form a session while each
     follows the previous one by at most ``gap_s`` seconds.
 
-    A row starts a session when it has no previous row within ``gap_s``.
-    Its session start is the latest start at or before it: the running
-    maximum inside its (key, bucket), else the last start of an earlier
-    bucket, taken from one summary row per (key, bucket).
+    Starts after a gap inside a (key, bucket) are found there. Whether a bucket's first row goes on with an
+    earlier session is told by one summary row per (key, bucket), so the rows are shuffled once.
+    With ``distinct``, equal rows count once; they meet in the same shuffle.
     """
     if bucket_s < gap_s:
         raise ValueError("bucket_s must be at least gap_s")
-    prev = with_previous(rows, key, ts, order, [], bucket_s)
-    starts = prev.withColumn(
-        "_start", F.when(F.col(f"prev_{ts}").isNull() | (F.col(ts) - F.col(f"prev_{ts}") > gap_s), F.col(ts)))
-    starts = _bucketed(starts, ts, bucket_s)
-    upto = (Window.partitionBy(key, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in order])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = starts.withColumn("_running", F.max("_start").over(upto))
-    per_bucket = starts.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_last_start"))
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(key, "_bucket", F.max("_bucket_last_start").over(earlier).alias("_carry"))
+    bucketed = _bucketed(rows, ts, bucket_s)
+    if distinct:
+        bucketed = bucketed.repartition(key, "_bucket").distinct()
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in order])
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after_gap = bucketed.select(
+        "*", F.when(F.col(ts) - F.lag(ts).over(in_bucket) > gap_s, F.col(ts)).alias("_start"),
+        F.first(ts).over(upto).alias("_first"), F.lead(ts).over(in_bucket).isNull().alias("_is_last"))
+    running = after_gap.withColumn("_running", F.max("_start").over(upto))
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    since_last = F.col("_first") - F.lag(ts).over(by_bucket)
+    opened = running.where("_is_last").select(
+        key, "_bucket", "_running", F.when(since_last.isNull() | (since_last > gap_s), F.col("_first")).alias("_opened"))
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = opened.select(key, "_bucket", F.coalesce(
+        "_opened", F.max(F.greatest("_running", "_opened")).over(earlier)).alias("_carry"))
     joined = running.join(carried, [key, "_bucket"], "left")
-    return joined.select(*rows.columns,
-                         F.coalesce(F.col("_running"), F.col("_carry")).alias("session_start"))
+    return joined.select(*rows.columns, F.coalesce("_running", "_carry", "_first").alias("session_start"))

@@ -3,7 +3,7 @@
 A session is a maximal run of one visitor address's events in which each
 event follows the previous one by at most thirty minutes. Sessions are cut
 with ``cartstar.operators.sessions.gap_sessions``, which partitions by
-(address, day) so the shared proxy address does not land in one task.
+(address, hour) so the shared proxy address does not land in one task.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartstar.operators.dedup import one_row_per_event
 from cartstar.operators.sessions import gap_sessions
 from cartstar.plans.transform import CHECKOUT
 
@@ -19,15 +18,10 @@ SESSION_GAP_S = 1800
 VIEW = "view_product"
 
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """One row per event id among events with an address (copies are identical)."""
-    return one_row_per_event(events.where(F.col("ip").isNotNull()))
-
-
 def sessionize(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """Events (one per id, with an address) tagged with their ``session_start``."""
-    rows = unique_events(events).select("event_id", "ip", "time_stamp", "collection", "product_id")
-    return gap_sessions(rows, "ip", "time_stamp", ["event_id"], gap_s)
+    """Events (one per id, with an address; copies are identical) tagged with their ``session_start``."""
+    rows = events.where(F.col("ip").isNotNull()).select("event_id", "ip", "time_stamp", "collection", "product_id")
+    return gap_sessions(rows, "ip", "time_stamp", ["event_id"], gap_s, distinct=True)
 
 
 def sessions(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from cartstar.operators.sessions import gap_sessions, with_previous
-from cartstar.plans import graph
+from cartstar.plans import graph, sessions
 from cartstar.sources import schemas
 
 GAP = 1800
@@ -137,3 +137,22 @@ def test_product_rank_is_the_stationary_vector(spark):
     assert set(got) == set(nodes)
     for p in nodes:
         assert got[p] == pytest.approx(v[index[p]], rel=1e-8, abs=1e-12)
+
+
+def plan_without_adaption(rows):
+    """The plan as it is made before the run, which shows what shuffles are used again."""
+    spark = rows.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return rows.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_copies_and_sessions_share_a_shuffle(spark):
+    rows = make_events()
+    events = spark.createDataFrame(rows + rows[:200], schemas.BEHAVIOR_LOG)
+    tagged = sessions.sessionize(events)
+    assert {r.event_id: r.session_start for r in tagged.collect()} == brute_sessions(rows) and tagged.count() == len(rows)
+    # The events, and one summary row per address and hour, by address and by both.
+    assert plan_without_adaption(tagged).count("- Exchange hashpartitioning") <= 3
