@@ -41,22 +41,15 @@ def sessions(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 def first_events(tagged: DataFrame, n: int = 3) -> DataFrame:
     """The first ``n`` events of every session, with their 1-based ``step``.
 
-    Ranks are taken inside (session, day) partitions and offset by the
-    number of the session's events on earlier days (a one-row-per-day
-    summary), so a long session of a hot address is never one partition.
+    They are among the first ``n`` of each day, which are taken first, so a long session of a hot
+    address is never one partition.
     """
-    day = F.floor(F.col("time_stamp") / 86400)
-    rows = tagged.withColumn("_day", day)
-    in_day = Window.partitionBy("ip", "session_start", "_day").orderBy("time_stamp", "event_id")
-    ranked = rows.withColumn("_rank_in_day", F.row_number().over(in_day))
-    per_day = rows.groupBy("ip", "session_start", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("ip", "session_start").orderBy("_day") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("ip", "session_start", "_day",
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = ranked.join(offsets, ["ip", "session_start", "_day"])
-    step = (F.col("_offset") + F.col("_rank_in_day")).cast("int")
-    return joined.where(step <= n).select(*tagged.columns, step.alias("step"))
+    order = ["time_stamp", "event_id"]
+    in_day = Window.partitionBy("ip", "session_start", "_day").orderBy(*order)
+    daily = (tagged.withColumn("_day", F.floor(F.col("time_stamp") / 86400))
+             .withColumn("_rank_in_day", F.row_number().over(in_day)).where(F.col("_rank_in_day") <= n))
+    in_session = Window.partitionBy("ip", "session_start").orderBy(*order)
+    return daily.select(*tagged.columns, F.row_number().over(in_session).alias("step")).where(F.col("step") <= n)
 
 
 def _conversion_by_entry(tagged: DataFrame, opened: DataFrame, entry: str, purchases: str) -> DataFrame:

@@ -156,3 +156,16 @@ def test_copies_and_sessions_share_a_shuffle(spark):
     assert {r.event_id: r.session_start for r in tagged.collect()} == brute_sessions(rows) and tagged.count() == len(rows)
     # The events, and one summary row per address and hour, by address and by both.
     assert plan_without_adaption(tagged).count("- Exchange hashpartitioning") <= 3
+
+
+def test_first_events_need_no_join(spark):
+    rows = make_events()
+    tagged = sessions.sessionize(spark.createDataFrame(rows, schemas.BEHAVIOR_LOG))
+    first = sessions.first_events(tagged, 3)
+    by_session = defaultdict(list)
+    for event_id, start in brute_sessions(rows).items():
+        event = next(row for row in rows if row[0] == event_id)
+        by_session[event[2], start].append((event[1], event_id))
+    expected = {(event_id, step) for events in by_session.values() for step, (_, event_id) in enumerate(sorted(events)[:3], 1)}
+    assert {(row.event_id, row.step) for row in first.collect()} == expected
+    assert plan_without_adaption(first).count("Join ") == plan_without_adaption(tagged).count("Join ")
