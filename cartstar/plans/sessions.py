@@ -52,27 +52,32 @@ def first_events(tagged: DataFrame, n: int = 3) -> DataFrame:
     return daily.select(*tagged.columns, F.row_number().over(in_session).alias("step")).where(F.col("step") <= n)
 
 
-def _conversion_by_entry(tagged: DataFrame, opened: DataFrame, entry: str, purchases: str) -> DataFrame:
-    bought = tagged.groupBy("ip", "session_start").agg(F.max(F.col("collection") == CHECKOUT).alias("purchased"))
-    return opened.join(bought, ["ip", "session_start"]).groupBy(entry).agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if("purchased").alias(purchases)) \
+def _opened_by(tagged: DataFrame, column: str) -> DataFrame:
+    """Every session with a column of its first event (by time, then event id), and whether it ended in a purchase."""
+    return tagged.groupBy("ip", "session_start").agg(
+        F.min(F.struct("time_stamp", "event_id", column))[column].alias(column),
+        F.max(F.col("collection") == CHECKOUT).alias("purchased"))
+
+
+def _conversion(opened: DataFrame, entry: str, purchases: str) -> DataFrame:
+    return opened.groupBy(entry).agg(F.count(F.lit(1)).alias("sessions"), F.count_if("purchased").alias(purchases)) \
         .withColumn("conversion", F.col(purchases) / F.col("sessions"))
 
 
 def session_entry_conversion(events: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Sessions, purchasing sessions and their share, by the event type that
     opened the session (first event by time, then event id)."""
-    tagged = sessionize(events, gap_s)
-    opened = first_events(tagged, 1).select("ip", "session_start", F.col("collection").alias("entry_collection"))
-    return _conversion_by_entry(tagged, opened, "entry_collection", "purchasing_sessions")
+    opened = _opened_by(sessionize(events, gap_s), "collection").withColumnRenamed("collection", "entry_collection")
+    return _conversion(opened, "entry_collection", "purchasing_sessions")
 
 
 def session_entry_category_conversion(events: DataFrame, categories: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """The same by the category of the product that the first event shows; 'Undefined' without one.
 
     ``categories`` has at most one row per product."""
-    tagged = sessionize(events, gap_s)
-    first = first_events(tagged, 1).select("ip", "session_start", "product_id")
-    opened = first.join(categories.select("product_id", "category"), "product_id", "left").withColumn(
-        "category", F.coalesce("category", F.lit("Undefined")))
-    return _conversion_by_entry(tagged, opened, "category", "purchases")
+    opened = _opened_by(sessionize(events, gap_s), "product_id").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("purchased").alias("purchases"))
+    named = opened.join(categories.select("product_id", "category"), "product_id", "left")
+    return named.groupBy(F.coalesce("category", F.lit("Undefined")).alias("category")).agg(
+        F.sum("sessions").alias("sessions"), F.sum("purchases").alias("purchases")) \
+        .withColumn("conversion", F.col("purchases") / F.col("sessions"))

@@ -169,3 +169,11 @@ def test_first_events_need_no_join(spark):
     expected = {(event_id, step) for events in by_session.values() for step, (_, event_id) in enumerate(sorted(events)[:3], 1)}
     assert {(row.event_id, row.step) for row in first.collect()} == expected
     assert plan_without_adaption(first).count("Join ") == plan_without_adaption(tagged).count("Join ")
+
+
+def test_conversion_takes_one_pass_over_sessions(spark):
+    events = spark.createDataFrame(make_events(), schemas.BEHAVIOR_LOG)
+    by_type = sessions.session_entry_conversion(events)
+    assert sum(row.sessions for row in by_type.collect()) == len(set(
+        (row.ip, row.session_start) for row in sessions.sessionize(events).collect()))
+    assert plan_without_adaption(by_type).count("Join ") == plan_without_adaption(sessions.sessionize(events)).count("Join ")
