@@ -16,11 +16,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartstar.llm.byte_bpe import PieceEncoder
 from cartstar.llm.corpus import scratch_folder
 
 MAGIC = b"DAC1"
@@ -95,19 +95,106 @@ class PackedIds:
         return ids
 
 
-class LibraryEncoder(PieceEncoder):
+# What a byte says of the matches around it. Others may be white space or its first byte.
+SPACE, LETTER, SIGN, VISIBLE = range(1, 5)
+
+
+def _kind(byte: int) -> int:
+    if byte == 0x20:
+        return SPACE
+    if byte < 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3):
+        return 0
+    if byte > 0x7E or chr(byte).isdigit() or byte == ord("'"):
+        return VISIBLE
+    return LETTER if chr(byte).isalpha() else SIGN
+
+
+KINDS = bytes(map(_kind, range(256)))
+
+
+class LibraryEncoder:
     """Encodes texts with a tokenizer file of the tokenizers library.
 
-    The file must describe a byte-level BPE that splits texts by ``byte_bpe.SPLIT_PATTERN``. The library
-    is given new matches only. Special tokens' strings in a text are ordinary text.
+    The file must describe a byte-level BPE that splits texts by ``byte_bpe.SPLIT_PATTERN``. Special
+    tokens' strings in a text are ordinary text.
+
+    A new match surely begins at a space before a visible character and at a sign after an ASCII letter.
+    Texts are cut there, and the library is given each new piece once. Most pieces begin with such a
+    space, so they can follow each other in one text, which costs the library half as much as a call for each.
     """
 
-    def __init__(self, definition: str):
+    SLICE_BYTES = 1 << 24  # of text that is cut at once
+    JOINED = 10_000  # pieces in one text
+
+    def __init__(self, definition: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        super().__init__(lambda match: tokenizer.encode(match, add_special_tokens=False).ids)
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=-1) + 1, "i8")
+        for token, rank in vocabulary.items():
+            self.token_bytes[rank] = len(token)  # a character stands for a byte
+        # Pieces to their ids. Beyond the limit, only those met again afterwards are kept.
+        self.limit, self.known, self.older = limit, {}, {}
+
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<i4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces."""
+        alone, joined = [], []
+        for piece in pieces:
+            follows = len(piece) > 1 and KINDS[piece[0]] == SPACE and KINDS[piece[1]] >= LETTER
+            (joined if follows else alone).append(piece)
+        self.known.update(zip(alone, (ids.tobytes() for ids in self._library([piece.decode() for piece in alone])), strict=True))
+        for at in range(0, len(joined), self.JOINED):
+            some = joined[at:at + self.JOINED]
+            ids, = self._library([b"".join(some).decode()])
+            reached, ends = np.cumsum(self.token_bytes[ids]), np.cumsum([*map(len, some)])
+            last = np.searchsorted(reached, ends)
+            if last[-1] != len(ids) - 1 or (reached[last] != ends).any():
+                raise ValueError("the tokenizer doesn't split texts at spaces")
+            data, cuts = ids.tobytes(), [0, *(4 * (last + 1)).tolist()]
+            self.known.update((piece, data[a:b]) for piece, a, b in zip(some, cuts, cuts[1:], strict=False))
+
+    def _encode_slice(self, texts: pa.StringArray) -> list[memoryview]:
+        ends = np.frombuffer(texts.buffers()[1], "<i4")[texts.offset:texts.offset + len(texts) + 1]
+        first, data = ends[0], (texts.buffers()[2] or pa.py_buffer(b""))[ends[0]:ends[-1]]
+        ends = ends - first
+        kinds = np.frombuffer(data.to_pybytes().translate(KINDS), "u1")
+        begins = np.zeros(len(kinds) + 1, bool)
+        begins[:-2] = (kinds[:-1] == SPACE) & (kinds[1:] >= LETTER)
+        begins[1:-1] |= (kinds[:-1] == LETTER) & (kinds[1:] == SIGN)
+        begins[ends] = True
+        cuts = np.flatnonzero(begins).astype("<i4")
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self.known) >= self.limit:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        if older:
+            known.update((piece, older[piece]) for piece in distinct if piece not in known and piece in older)
+        self._learn([piece for piece in distinct if piece not in known])
+        found = pa.array([*map(known.__getitem__, distinct)], pa.large_binary()).take(pieces.indices)
+        places = np.frombuffer(found.buffers()[1], "<i8", len(found) + 1)[np.searchsorted(cuts, ends)].tolist()
+        ids = memoryview(found.buffers()[2] or b"")
+        return [ids[a:b] for a, b in zip(places, places[1:], strict=False)]
+
+    def encode_column(self, texts: pa.StringArray) -> Iterator[memoryview]:
+        """Ids of every text as little-endian 32-bit integers; NULL gives none."""
+        texts = texts.fill_null("")
+        at, sizes = 0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype="i8")
+        while at < len(texts):
+            before = sizes[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(sizes, before + self.SLICE_BYTES, "right")))
+            yield from self._encode_slice(texts[at:stop])
+            at = stop
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian 32-bit integers."""
+        ids, = self.encode_column(pa.array([text], pa.string()))
+        return bytes(ids)
 
 
 @cache
@@ -143,8 +230,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 ["part", "segment", "before", "doc_ids", "ends", "n_ids", "codes"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                codes += [encoder.encode(text.as_py() or ""), ending]
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1)), strict=True):
+                codes += [encoded, ending]
                 total += (len(codes[-2]) + 4) // 4
                 ids.append(doc_id)
                 ends.append(total)

@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -174,6 +175,26 @@ def test_odd_white_space_is_split_as_the_libraries_do(vocabulary):
         assert np.frombuffer(by_library.encode(text), "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_the_library_gets_new_words_once_and_together():
+    """The words are made up for the test."""
+    import random
+
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read(), limit=1500)
+    encoder.SLICE_BYTES, encoder.JOINED = 9000, 1000
+    given, ask = [], encoder._library
+    encoder._library = lambda texts: given.extend(texts) or ask(texts)
+    draw, tokenizer = random.Random(5), Tokenizer.from_file(path)
+    words = ["".join(draw.choices("abdeéiou漢", k=9)) for _ in range(2000)]
+    texts = [" ".join(words[at:at + 100]) + draw.choice(["", ".", "!\n", "  "]) for at in range(0, 2000, 100)] + [None, ""]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<i4").tolist() for ids in encoder.encode_column(pa.array(texts, pa.string()))]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert len(given) < 100 and sum(map(len, given)) <= sum(len(text or "") for text in texts)
+
+
 def test_packed_ids_give_every_token_and_run():
     random = np.random.default_rng(4)
     for size in (0, 1, 8, 513, 4000):
