@@ -9,12 +9,15 @@ The network predicts a word's class. The commonest words are classes of their ow
 the others share one with all words of the same ending, and a word's share of its class
 is its share of the class's occurrences in all documents. The vocabulary thus grows
 with the corpus, while the network stays small.
+
+Texts are split into words once. Training and scoring both start from the stored codes of the words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,41 +57,52 @@ class WindowNetwork:
     def log_probabilities(self, window: np.ndarray, targets: np.ndarray, slopes: WindowNetwork | None = None) -> np.ndarray:
         """Log-probability of each target between its neighbours. ``slopes`` takes up the gradient of the mean loss."""
         # Words of one group lie next to each other, and classes run down the columns, where sums are fast.
-        by_group = np.argsort(targets // GROUP_SIZE, kind="stable")
-        window, (group, place), n = window[by_group], np.divmod(targets[by_group], GROUP_SIZE), len(targets)
-        hidden = np.tanh(sum(self.inputs[k][window[:, k]] for k in range(2 * SIDE)))
-        rows = np.arange(n)
-        chances = _softmax(self.groups.T @ hidden.T)
-        logs = np.log(chances[group, rows])
-        if slopes is not None:
-            chances[group, rows] -= 1
-            slopes.groups += (chances @ hidden).T / n
-            back = self.groups @ chances
-        bounds = np.searchsorted(group, np.arange(GROUPS + 1))
-        for g, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
-            if start < end:
-                inner = _softmax(self.places[g].T @ hidden[start:end].T)
-                at = place[start:end], rows[:end - start]
-                logs[start:end] += np.log(inner[at])
-                if slopes is not None:
-                    inner[at] -= 1
-                    slopes.places[g] += (inner @ hidden[start:end]).T / n
-                    back[:, start:end] += self.places[g] @ inner
+        n, group = len(targets), (targets // GROUP_SIZE).astype("u1")
+        by_group = np.argsort(group, kind="stable")
+        beside, group, place = window.take(by_group, 0).T, group[by_group], targets[by_group] % GROUP_SIZE
+        bounds = np.searchsorted(group, np.arange(GROUPS + 1, dtype="u1")).tolist()
+        parts = [(g, slice(start, end)) for g, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)) if start < end]
+        hidden = self.inputs[0].take(beside[0], 0)
+        for k in range(1, 2 * SIDE):
+            hidden += self.inputs[k].take(beside[k], 0)
+        np.tanh(hidden, out=hidden)
+        outer = _softmax(self.groups.T @ hidden.T)
+        inner = np.empty((GROUP_SIZE, n), hidden.dtype)
+        for g, part in parts:
+            inner[:, part] = _softmax(self.places[g].T @ hidden[part].T)
+        logs = 0
+        for values, row in ((outer, group), (inner, place)):
+            at = row.astype("i8") * n + np.arange(n)
+            chances = values.take(at)
+            logs += np.log(np.maximum(chances, 1e-12))
+            if slopes is not None:
+                values.put(at, chances - 1)
         if slopes is not None:
-            back = back.T * (1 - hidden ** 2) / n
+            slopes.groups += (outer @ hidden).T / n
+            back = self.groups @ outer
+            for g, part in parts:
+                slopes.places[g] += (inner[:, part] @ hidden[part]).T / n
+                back[:, part] += self.places[g] @ inner[:, part]
+            back = np.ascontiguousarray(back.T)
+            back *= 1 - hidden ** 2
+            back /= n
             for k in range(2 * SIDE):
-                order = np.argsort(window[:, k], kind="stable")
-                used, first = np.unique(window[order, k], return_index=True)
-                slopes.inputs[k][used] += np.add.reduceat(back[order], first)
+                classes = beside[k].astype("u2")  # short numbers are sorted in linear time
+                order = np.argsort(classes, kind="stable")
+                classes = classes[order]
+                first = np.flatnonzero(np.diff(classes, prepend=CLASSES + 1))
+                slopes.inputs[k][classes[first]] += np.add.reduceat(back.take(order, 0), first)
         found = np.empty_like(logs)
         found[by_group] = logs
         return found
 
 
 def _softmax(values: np.ndarray) -> np.ndarray:
-    """Chances of the classes in each column."""
-    values = np.exp(values - values.max(0))
-    return np.maximum(values / values.sum(0), 1e-12)
+    """Chances of the classes in each column, in place of the values."""
+    values -= values.max(0)
+    np.exp(values, out=values)
+    values /= values.sum(0)
+    return values
 
 
 @dataclass
@@ -118,51 +132,61 @@ class Words(dict):
     def __init__(self, vocabulary: Vocabulary, limit: int = 500_000):
         super().__init__()
         self.vocabulary, self.limit = vocabulary, limit
-        self.named = {word: i for i, word in enumerate(vocabulary.named)}
-        self.endings: dict[str, int] = {}
-        self.unsent: dict[str, int] = {}  # hashes of words met whose counts, if any, weren't sent
+        self.start()
 
-    def __missing__(self, word: str) -> int:
-        """The class alone: of a named word its own, else that of its ending."""
-        found = self.named.get(word)
-        if found is None:
-            found = self.endings.get(word[-2:])
-            if found is None:
-                found = self.endings[word[-2:]] = NAMED + xxhash.xxh64_intdigest(word[-2:], HASH_SEED) % (CLASSES - NAMED)
-        self[word] = found
-        return found
+    def start(self) -> None:
+        """Know the named words only."""
+        self.clear()
+        self.update(zip(self.vocabulary.named, range(NAMED), strict=False))
+        self.endings = Endings()
+        self.unsent: dict[str, int] = {}  # hashes of words met whose counts, if any, weren't sent
 
     def learn(self, words: list[str]) -> None:
-        """Look up the counts of words that haven't been met."""
+        """Look up the classes and counts of words that haven't been met."""
         known = self.vocabulary.hashes
         hashes = np.fromiter((xxhash.xxh64_intdigest(word, HASH_SEED) for word in words), "u8", len(words))
-        classes = np.fromiter(map(self.__missing__, words), "i8", len(words))
+        classes = np.fromiter((self.endings[word[-2:]] for word in words), "i8", len(words))
         steps = np.zeros(len(words), "i8")
         if len(known):
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            steps = np.where((known[at] == hashes) & (classes >= NAMED), self.vocabulary.steps[at], 0).astype("i8")
+            steps = np.where(known[at] == hashes, self.vocabulary.steps[at], 0).astype("i8")
         if self.vocabulary.more:
-            unsent = np.flatnonzero((steps == 0) & (classes >= NAMED))
+            unsent = np.flatnonzero(steps == 0)
             self.unsent.update(zip([words[i] for i in unsent], hashes[unsent].view("i8").tolist(), strict=True))
         self.update(zip(words, (classes | steps << self.CLASS_BITS).tolist(), strict=True))
 
-    def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For all words of the texts: neighbours' classes, class, and step; and how many words each text has."""
+    def codes(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Each text's words as codes."""
         if len(self) > self.limit:
-            self.clear()
-            self.endings.clear()
-            self.unsent.clear()
-        split = [(text or "").split() for text in texts]
-        if len(self.vocabulary.hashes) or self.vocabulary.more:
-            self.learn([word for word in set().union(*split) if word not in self])
-        edge, stream = [OUTSIDE] * SIDE, []
-        for words in split:
-            stream += [*edge, *map(self.__getitem__, words)]
-        stream = np.array(stream + edge, "i4")
-        classes, steps = stream & ((1 << self.CLASS_BITS) - 1), stream >> self.CLASS_BITS
-        at = np.flatnonzero(classes != OUTSIDE)
-        beside = [k for k in range(-SIDE, SIDE + 1) if k]
-        return np.stack([classes[at + k] for k in beside], 1), classes[at], steps[at], np.array([len(words) for words in split])
+            self.start()
+        words = list(chain.from_iterable(texts))
+        codes = np.fromiter(map(self.get, words, repeat(-1)), "i4", len(words))
+        unmet = np.flatnonzero(codes < 0)
+        found = [words[i] for i in unmet.tolist()]
+        self.learn(list(dict.fromkeys(found)))
+        codes[unmet] = np.fromiter(map(self.__getitem__, found), "i4", len(found))
+        return np.split(codes, np.cumsum([len(some) for some in texts])[:-1])
+
+    def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``windows`` of whole texts."""
+        return windows(self.codes([(text or "").split() for text in texts]))
+
+
+class Endings(dict):
+    """The last letters of words to the class that such words share."""
+
+    def __missing__(self, ending: str) -> int:
+        found = self[ending] = NAMED + xxhash.xxh64_intdigest(ending, HASH_SEED) % (CLASSES - NAMED)
+        return found
+
+
+def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all words of the texts, given as codes: neighbours' classes, class, and step; and how many words each text has."""
+    codes, lengths = np.concatenate(texts), np.array([len(some) for some in texts])
+    at = np.arange(len(codes)) + SIDE * np.repeat(np.arange(1, len(texts) + 1), lengths)
+    stream = np.full(len(codes) + SIDE * (len(texts) + 1), OUTSIDE, "i4")
+    stream[at] = classes = codes & ((1 << Words.CLASS_BITS) - 1)
+    return (np.stack([stream[at + k] for k in range(-SIDE, SIDE + 1) if k], 1), classes, codes >> Words.CLASS_BITS, lengths)
 
 
 def count_words(docs: DataFrame, room: int = MAX_WORDS) -> Vocabulary:
@@ -209,13 +233,16 @@ def _counted(docs: DataFrame, room: int) -> tuple[Vocabulary, DataFrame]:
     return Vocabulary(named, hashes[order], known["step"].to_numpy()[order], log_totals, log_rare, more), unsent
 
 
-def _texts_by_size(batches: Iterator[pa.RecordBatch], column: int, chars: int = 200_000) -> Iterator[list]:
-    """(row, text) of the batches in lists of about ``chars`` characters, so memory doesn't follow the batch size."""
+def _by_size(batches: Iterator[pa.RecordBatch], chars: int = 200_000) -> Iterator[list[tuple]]:
+    """Rows of the batches in lists of about ``chars`` characters, so memory doesn't follow the batch size.
+
+    The first column tells how many characters a row's text has.
+    """
     some, total = [], 0
     for batch in batches:
-        for i in range(batch.num_rows):
-            some.append((batch.column(0)[i].as_py(), batch.column(column)[i].as_py()))
-            total += len(some[-1][1] or "")
+        for row in zip(*batch.columns, strict=True):
+            some.append(row)
+            total += row[0].as_py()
             if total >= chars:
                 yield some
                 some, total = [], 0
@@ -223,25 +250,45 @@ def _texts_by_size(batches: Iterator[pa.RecordBatch], column: int, chars: int =
         yield some
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float = 0.1, step: int = 8192) -> WindowNetwork:
-    """Train on every word of all documents, ``rounds`` times.
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store all documents' words as codes: size (characters), doc_id, codes, and others.
+
+    ``others`` are the hashes of words whose counts, if any, aren't in the vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(shared.value)
+        for some in _by_size(batches):
+            sizes, ids, texts = zip(*some, strict=True)
+            texts = [(text.as_py() or "").split() for text in texts]
+            codes = words.codes(texts)
+            others = [[words.unsent[word] for word in text if word in words.unsent] if words.unsent else None for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([size.as_py() for size in sizes], "int32"), pa.array([doc_id.as_py() for doc_id in ids], "int64"),
+                 pa.array(codes, pa.list_(pa.int32())), pa.array(others, pa.list_(pa.int64()))],
+                ["size", "doc_id", "codes", "others"])
+
+    return stored(docs.select(F.length(whole_text()).alias("size"), "doc_id", "text").mapInArrow(
+        encoded, "size int, doc_id bigint, codes array<int>, others array<bigint>"), "word-codes")
+
+
+def train(encoded: DataFrame, rounds: int = 1, rate: float = 0.1, step: int = 8192) -> WindowNetwork:
+    """Train on every word of all encoded documents, ``rounds`` times.
 
     In a round each partition starts from the shared network. Spark sums the
     partitions' parameters, weighted by words; only the averaged network comes to the driver.
     """
     network = WindowNetwork.start()
-    context = docs.sparkSession.sparkContext
     for _ in range(rounds):
-        # Training needs classes only.
-        shared = context.broadcast((network.flat, replace(
-            vocabulary, hashes=np.array([], "u8"), steps=np.array([], "i2"), more=False)))
+        shared = encoded.sparkSession.sparkContext.broadcast(network.flat)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            flat, known = shared.value
-            own, words, seen = WindowNetwork(flat.copy()), Words(known), 0
+            flat = shared.value
+            own, seen = WindowNetwork(flat.copy()), 0
             squares = np.full(len(flat), 1e-6, "f4")
-            for some in _texts_by_size(batches, 1):
-                window, targets, _, _ = words.windows([text for _, text in some])
+            for some in _by_size(batches):
+                window, targets, _, _ = windows([codes.values.to_numpy() for _, codes in some])
                 order = np.random.default_rng(seen).permutation(len(targets))
                 for at in range(0, len(order), step):
                     slopes, part = WindowNetwork(np.zeros_like(flat)), order[at:at + step]
@@ -253,7 +300,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1, rate: float
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype="i4")), pa.array(
                     own.flat.astype("f8") * seen), pa.array(np.full(len(flat), seen, "i8"))], ["at", "value", "words"])
 
-        sums = (docs.select("doc_id", "text").mapInArrow(learn, "at int, value double, words bigint")
+        sums = (encoded.select("size", "codes").mapInArrow(learn, "at int, value double, words bigint")
                 .groupBy("at").agg((F.sum("value") / F.sum("words")).alias("value")).toPandas())
         if not len(sums):
             break
@@ -270,26 +317,27 @@ def score_documents(docs: DataFrame, room: int = MAX_WORDS) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     vocabulary, unsent = _counted(docs, room)
-    shared = docs.sparkSession.sparkContext.broadcast((train(docs, vocabulary).flat, vocabulary))
+    encoded = encode(docs, vocabulary)
+    # The codes hold what the counts say of each word.
+    shares = replace(vocabulary, hashes=np.array([], "u8"), steps=np.array([], "i2"))
+    shared = docs.sparkSession.sparkContext.broadcast((train(encoded).flat, shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, known = shared.value
-        network, words = WindowNetwork(flat), Words(known)
-        for some in _texts_by_size(batches, 1):
-            texts = [text for _, text in some]
-            window, targets, steps, lengths = words.windows(texts)
+        network = WindowNetwork(flat)
+        for some in _by_size(batches):
+            _, ids, codes, others = zip(*some, strict=True)
+            window, targets, steps, lengths = windows([some.values.to_numpy() for some in codes])
             found = [network.log_probabilities(window[at:at + 16384], targets[at:at + 16384]).astype("f8")
                      for at in range(0, len(targets), 16384)]
             until = np.cumsum(np.concatenate([[0.0], np.concatenate([*found, []]) + known.log_shares(targets, steps)]))
             ends = np.cumsum(lengths)
-            others = [[words.unsent[word] for word in (text or "").split() if word in words.unsent] if known.more else None
-                      for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([doc_id for doc_id, _ in some], "int64"), pa.array(lengths, "int64"),
-                 pa.array(until[ends] - until[ends - lengths]), pa.array(others, pa.list_(pa.int64()))],
+                [pa.array([doc_id.as_py() for doc_id in ids], "int64"), pa.array(lengths, "int64"),
+                 pa.array(until[ends] - until[ends - lengths]), pa.array([some.as_py() for some in others], pa.list_(pa.int64()))],
                 ["doc_id", "n_words", "log_likelihood", "others"])
 
-    scored = docs.mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double, others array<bigint>")
+    scored = encoded.mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double, others array<bigint>")
     if vocabulary.more:
         each = scored.withColumn("row", F.monotonically_increasing_id()).select(
             "row", "doc_id", "n_words", "log_likelihood", F.explode_outer("others").alias("hash"))

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cartstar.llm import (
@@ -387,6 +388,27 @@ def test_scores_do_not_depend_on_how_many_counts_are_sent(spark):
         assert np.allclose([row.log_likelihood for row in other], [row.log_likelihood for row in whole], rtol=1e-6)
 
 
+def test_texts_are_taken_apart_once_for_training_and_scoring(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(k, f"one two w{k}") for k in range(50)], "doc_id bigint, text string")
+    found = lm_scoring.score_documents(docs.select("doc_id", counted("text").alias("text"))).collect()
+    assert [row.n_words for row in found] == [3] * 50
+    assert read.value == 2 * 50  # once to count words, once to encode them
+
+
+def test_chances_of_all_classes_make_one():
+    network = lm_scoring.WindowNetwork(20 * lm_scoring.WindowNetwork.start().flat)
+    window = np.tile([3, 700, lm_scoring.OUTSIDE, 3], (lm_scoring.CLASSES, 1))
+    logs = network.log_probabilities(window, np.arange(lm_scoring.CLASSES)[::-1])
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4) and np.ptp(logs) > 1
+
+
 def test_slopes_match_small_steps():
     random = np.random.default_rng(7)
     network = lm_scoring.WindowNetwork(lm_scoring.WindowNetwork.start().flat.astype("f8"))
